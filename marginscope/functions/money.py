@@ -19,6 +19,34 @@ HUNDRED = Decimal("100.00")
 ONE_PERCENT = Decimal("0.01")
 
 
+def to_cents(amount: str | Column) -> Column:
+    """A DECIMAL(18,2) amount as a whole number of cents (exact)."""
+    return ((F.col(amount) if isinstance(amount, str) else amount) * F.lit(100)).cast("long")
+
+
+def from_cents(cents: str | Column) -> Column:
+    """Whole cents back to DECIMAL(38,2) (exact)."""
+    c = F.col(cents) if isinstance(cents, str) else cents
+    return (c.cast("decimal(38,0)") * F.lit(ONE_PERCENT)).cast(AMOUNT)
+
+
+def cents_total(cents: str | Column) -> Column:
+    """Sum of whole cents, returned as DECIMAL(38,2); null when every term is null.
+
+    Line-level money is carried as 64-bit cents: Spark keeps decimals wider
+    than 18 digits as objects, so summing cents as longs is about twice as
+    fast on the largest table.  ANSI mode turns an overflow into an error,
+    and 2^63 cents is far beyond any revenue total.
+    """
+    return from_cents(F.sum(cents))
+
+
+def line_cents(quantity: str | Column, price: str | Column) -> Column:
+    """quantity x price in whole cents; null when either factor is null."""
+    q = F.col(quantity) if isinstance(quantity, str) else quantity
+    return q.cast("long") * to_cents(price)
+
+
 def line_value(quantity: str | Column, price: str | Column) -> Column:
     """quantity x price as DECIMAL(38,2); null when either factor is null."""
     return (F.col(quantity) if isinstance(quantity, str) else quantity).cast("long") * (

@@ -9,6 +9,7 @@ from marginscope.functions.money import (
     AMOUNT,
     amount_sum,
     amount_sum_or_zero,
+    cents_total,
     as_double,
     discount_amount,
     rounded_percent_of,
@@ -31,7 +32,7 @@ def _net_by_customer(t: Tables) -> DataFrame:
     per_order = order_totals(t).join(refunds, "order_id", "left")
     return per_order.groupBy("customer_id").agg(
         F.sum("net_amount").alias("net_amount"),
-        amount_sum("total_cost").alias("total_cost"),
+        cents_total("cost_cents").alias("total_cost"),
         amount_sum_or_zero("total_returns").alias("total_returns"),
     )
 
@@ -91,8 +92,8 @@ def customer_gross_financials(t: Tables) -> DataFrame:
     All null customer ids form one row.  Columns: customer_id, revenue, cost.
     """
     return order_totals(t).groupBy("customer_id").agg(
-        amount_sum("gross_revenue").alias("revenue"),
-        amount_sum("total_cost").alias("cost"),
+        cents_total("gross_cents").alias("revenue"),
+        cents_total("cost_cents").alias("cost"),
     )
 
 
@@ -107,7 +108,7 @@ def customer_revenue(t: Tables) -> DataFrame:
     Columns: customer_id, revenue.
     """
     per_customer = order_totals(t).groupBy("customer_id").agg(
-        amount_sum("gross_revenue").alias("revenue")
+        cents_total("gross_cents").alias("revenue")
     )
     return _known(t, per_customer)
 
@@ -149,13 +150,13 @@ def gross_by_name(t: Tables) -> DataFrame:
     Columns: customer_name, revenue, cost, profit.
     """
     per_customer = order_totals(t).groupBy("customer_id").agg(
-        amount_sum("gross_revenue").alias("revenue"),
-        amount_sum("total_cost").alias("cost"),
+        F.sum("gross_cents").alias("gross_cents"),
+        F.sum("cost_cents").alias("cost_cents"),
     )
     named = per_customer.join(t.customers.select("customer_id", "customer_name"), "customer_id")
     return (
         named.groupBy("customer_name")
-        .agg(amount_sum("revenue").alias("revenue"), amount_sum("cost").alias("cost"))
+        .agg(cents_total("gross_cents").alias("revenue"), cents_total("cost_cents").alias("cost"))
         .withColumn("profit", (F.col("revenue") - F.col("cost")).cast(AMOUNT))
     )
 
@@ -223,8 +224,8 @@ def margin_leakage_by_customer(t: Tables) -> DataFrame:
     """
     totals = order_totals(t).select(
         "order_id",
-        "gross_revenue",
-        "total_cost",
+        "gross_cents",
+        "cost_cents",
         discount_amount("gross_revenue", F.coalesce("discount_percent", F.lit(0))).alias("disc"),
     )
     refunds = refunds_by_order(t).select("order_id", "total_returns")
@@ -235,9 +236,9 @@ def margin_leakage_by_customer(t: Tables) -> DataFrame:
         .join(refunds, "order_id", "left")
     )
     per_customer = per_order.groupBy("customer_id").agg(
-        amount_sum_or_zero("gross_revenue").alias("gross_revenue"),
+        zero_if_null(cents_total("gross_cents")).alias("gross_revenue"),
         F.coalesce(F.sum("disc"), F.lit(0)).alias("disc"),
-        amount_sum_or_zero("total_cost").alias("total_cost"),
+        zero_if_null(cents_total("cost_cents")).alias("total_cost"),
         amount_sum_or_zero("total_returns").alias("refunds"),
     )
     support = support_by_customer(t).select("customer_id", "support_cost")
@@ -268,7 +269,7 @@ def customer_360(t: Tables) -> DataFrame:
     first_order_date, last_order_date, gross_revenue, total_returns,
     amount_paid, ticket_count, support_cost.
     """
-    gross = order_totals(t).select("order_id", "gross_revenue")
+    gross = order_totals(t).select("order_id", "gross_cents")
     per_order = (
         t.customer_orders.select("order_id", "customer_id", "order_date")
         .join(gross, "order_id", "left")
@@ -279,7 +280,7 @@ def customer_360(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        amount_sum_or_zero("gross_revenue").alias("gross_revenue"),
+        zero_if_null(cents_total("gross_cents")).alias("gross_revenue"),
         amount_sum_or_zero("total_returns").alias("total_returns"),
         amount_sum_or_zero("amount_paid").alias("amount_paid"),
     )
@@ -311,7 +312,7 @@ def support_cost_share(t: Tables) -> DataFrame:
         order_totals(t)
         .filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(amount_sum("gross_revenue").alias("revenue"))
+        .agg(cents_total("gross_cents").alias("revenue"))
     )
     support = support_by_customer(t).select("customer_id", "support_cost")
     return (

@@ -15,15 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.money import amount_sum, line_value, net_amount
+from marginscope.functions.money import from_cents, line_cents, net_amount
 from marginscope.sources.tables import Tables
 
 
 def priced_lines(t: Tables, how: str = "inner") -> DataFrame:
     """Order lines with their value and cost from the product catalogue.
 
-    Columns: order_id, product_id, quantity, line_value, line_cost.  With
-    ``how="left"`` lines of unknown products are kept with null value and cost.
+    Columns: order_id, product_id, quantity, value_cents, cost_cents (64-bit
+    whole cents, see ``functions.money.cents_total``).  With ``how="left"``
+    lines of unknown products are kept with null value and cost.
     """
     items = t.order_items.select("order_id", "product_id", "quantity")
     prices = t.dimension("products", "product_id", "cost_price", "selling_price")
@@ -31,17 +32,24 @@ def priced_lines(t: Tables, how: str = "inner") -> DataFrame:
         "order_id",
         "product_id",
         "quantity",
-        line_value("quantity", "selling_price").alias("line_value"),
-        line_value("quantity", "cost_price").alias("line_cost"),
+        line_cents("quantity", "selling_price").alias("value_cents"),
+        line_cents("quantity", "cost_price").alias("cost_cents"),
     )
 
 
 def line_totals_by_order(t: Tables) -> DataFrame:
-    """Per order_id of priced lines (order not checked): gross, cost, line count."""
-    return priced_lines(t).groupBy("order_id").agg(
-        amount_sum("line_value").alias("gross_revenue"),
-        amount_sum("line_cost").alias("total_cost"),
-        F.count(F.lit(1)).alias("line_count"),
+    """Per order_id of priced lines (order not checked): gross and cost in cents
+    and as DECIMAL(38,2) (gross_revenue, total_cost), and the line count."""
+    return (
+        priced_lines(t)
+        .groupBy("order_id")
+        .agg(
+            F.sum("value_cents").alias("gross_cents"),
+            F.sum("cost_cents").alias("cost_cents"),
+            F.count(F.lit(1)).alias("line_count"),
+        )
+        .withColumn("gross_revenue", from_cents("gross_cents"))
+        .withColumn("total_cost", from_cents("cost_cents"))
     )
 
 
@@ -49,8 +57,10 @@ def order_totals(t: Tables) -> DataFrame:
     """One row per order with at least one counted line.
 
     Columns: order_id, customer_id, order_date, discount_percent,
-    gross_revenue, total_cost, line_count, net_amount (exact DECIMAL net of the
-    order's discount, null when the discount is null).
+    gross_revenue, total_cost, gross_cents, cost_cents, line_count,
+    net_amount (exact DECIMAL net of the order's discount, null when the
+    discount is null).  Sum ``gross_cents``/``cost_cents`` with
+    ``cents_total`` when aggregating further.
     """
     orders = t.customer_orders.select("order_id", "customer_id", "order_date", "discount_percent")
     return (

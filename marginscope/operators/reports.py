@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.functions.display import currency_text, percent_text
-from marginscope.functions.money import AMOUNT, amount_sum, percent_of, rounded_percent_of
+from marginscope.functions.money import AMOUNT, cents_total, percent_of, rounded_percent_of
 from marginscope.operators.customers import gross_by_name
 from marginscope.operators.lines import priced_lines
 from marginscope.sources.tables import Tables
 
 
-def headline_figures(lines: DataFrame, value: str = "line_value", cost: str = "line_cost") -> DataFrame:
+def headline_figures(lines: DataFrame, value: str = "value_cents", cost: str = "cost_cents") -> DataFrame:
     """Revenue, cost, profit and margin (rounded half up to 2 places) summed
-    over ``lines``; one row, all null when there are no lines."""
+    over ``lines`` (money in whole cents); one row, all null when empty."""
     totals = lines.agg(
-        amount_sum(value).alias("total_revenue"),
-        amount_sum(cost).alias("total_cost"),
+        cents_total(value).alias("total_revenue"),
+        cents_total(cost).alias("total_cost"),
     )
     profit = (F.col("total_revenue") - F.col("total_cost")).cast(AMOUNT)
     return totals.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.money import AMOUNT, amount_sum, days_between, month_start
+from marginscope.functions.money import AMOUNT, cents_total, days_between, month_start
 from marginscope.operators.lines import customer_regions, order_totals, refunds_by_order
 from marginscope.sources.tables import Tables
 
@@ -76,8 +76,8 @@ def customer_risk_score(
     ticket_count, risk_score.
     """
     base = order_totals(t).groupBy("customer_id").agg(
-        amount_sum("gross_revenue").alias("revenue"),
-        amount_sum("total_cost").alias("cost"),
+        cents_total("gross_cents").alias("revenue"),
+        cents_total("cost_cents").alias("cost"),
     )
     joined = (
         base.join(payment_delay(t), "customer_id", "left")

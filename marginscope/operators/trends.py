@@ -15,6 +15,7 @@ from marginscope.functions.money import (
     AMOUNT,
     amount_sum,
     amount_sum_or_zero,
+    cents_total,
     as_double,
     discount_amount,
     month_start,
@@ -41,8 +42,8 @@ def region_profitability(t: Tables) -> DataFrame:
     """
     per_customer = order_totals(t).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"),
-        amount_sum("gross_revenue").alias("gross_revenue"),
-        amount_sum("total_cost").alias("total_cost"),
+        F.sum("gross_cents").alias("gross_cents"),
+        F.sum("cost_cents").alias("cost_cents"),
         F.sum("net_amount").alias("net_amount"),
     )
     per_region = (
@@ -50,8 +51,8 @@ def region_profitability(t: Tables) -> DataFrame:
         .groupBy("region_id")
         .agg(
             F.sum("order_count").alias("order_count"),
-            amount_sum("gross_revenue").alias("gross_revenue"),
-            amount_sum("total_cost").alias("total_cost"),
+            cents_total("gross_cents").alias("gross_revenue"),
+            cents_total("cost_cents").alias("total_cost"),
             as_double(F.sum("net_amount")).alias("net_revenue"),
         )
     )
@@ -81,8 +82,8 @@ def product_profitability(t: Tables) -> DataFrame:
     per_product = _counted_lines(t).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").alias("units"),
-        amount_sum("line_value").alias("revenue"),
-        amount_sum("line_cost").alias("cost"),
+        cents_total("value_cents").alias("revenue"),
+        cents_total("cost_cents").alias("cost"),
     )
     names = t.dimension("products", "product_id", "product_name")
     profit = (F.col("revenue") - F.col("cost")).cast(AMOUNT)
@@ -143,8 +144,8 @@ def monthly_profit_trend(t: Tables) -> DataFrame:
     )
     monthly = per_order.groupBy(month_start("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("order_count"),
-        amount_sum("gross_revenue").alias("gross_revenue"),
-        amount_sum("total_cost").alias("total_cost"),
+        cents_total("gross_cents").alias("gross_revenue"),
+        cents_total("cost_cents").alias("total_cost"),
         as_double(F.sum("net_amount")).alias("net_revenue"),
         amount_sum_or_zero("total_returns").alias("refunds"),
     )
@@ -159,12 +160,12 @@ def region_month_revenue(t: Tables) -> DataFrame:
         order_totals(t)
         .filter(F.col("order_date").isNotNull())
         .groupBy("customer_id", month_start("order_date").alias("order_month"))
-        .agg(amount_sum("gross_revenue").alias("revenue"))
+        .agg(F.sum("gross_cents").alias("gross_cents"))
     )
     return (
         per_customer_month.join(customer_regions(t), "customer_id", "left")
         .groupBy("region_id", "order_month")
-        .agg(amount_sum("revenue").alias("revenue"))
+        .agg(cents_total("gross_cents").alias("revenue"))
     )
 
 
@@ -194,7 +195,7 @@ def customer_cohort_revenue(t: Tables) -> DataFrame:
         order_totals(t)
         .filter(F.col("order_date").isNotNull())
         .groupBy("customer_id", month_start("order_date").alias("order_month"))
-        .agg(amount_sum("gross_revenue").alias("revenue"))
+        .agg(F.sum("gross_cents").alias("gross_cents"))
     )
     cohorts = t.customers.filter(F.col("join_date").isNotNull()).select(
         "customer_id", month_start("join_date").alias("cohort_month")
@@ -204,7 +205,7 @@ def customer_cohort_revenue(t: Tables) -> DataFrame:
         .groupBy("cohort_month", "order_month")
         .agg(
             F.count(F.lit(1)).alias("active_customers"),
-            amount_sum("revenue").alias("revenue"),
+            cents_total("gross_cents").alias("revenue"),
         )
     )
 
@@ -221,7 +222,7 @@ def customer_revenue_yoy_growth(t: Tables) -> DataFrame:
         order_totals(t)
         .filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("customer_id", F.year("order_date").alias("order_year"))
-        .agg(amount_sum("gross_revenue").alias("revenue"))
+        .agg(cents_total("gross_cents").alias("revenue"))
     )
     by_year = Window.partitionBy("customer_id").orderBy("order_year")
     prev_year = F.lag("order_year").over(by_year)
@@ -246,7 +247,7 @@ def discount_leakage_by_rate(t: Tables) -> DataFrame:
     per_order = order_totals(t).join(refunds, "order_id", "left")
     per_rate = per_order.groupBy("discount_percent").agg(
         F.count(F.lit(1)).alias("order_count"),
-        amount_sum("gross_revenue").alias("gross_revenue"),
+        cents_total("gross_cents").alias("gross_revenue"),
         as_double(F.sum(discount_amount("gross_revenue", "discount_percent"))).alias(
             "discount_amount"
         ),
@@ -278,17 +279,17 @@ def top_products_per_region(t: Tables, k: int = 3) -> DataFrame:
     """
     orders = t.customer_orders.select("order_id", "customer_id")
     per_order_product = priced_lines(t).groupBy("order_id", "product_id").agg(
-        F.sum("line_value").alias("revenue")
+        F.sum("value_cents").alias("value_cents")
     )
     per_customer_product = (
         per_order_product.join(orders, "order_id")
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("value_cents").alias("value_cents"))
     )
     per_region_product = (
         per_customer_product.join(customer_regions(t), "customer_id", "left")
         .groupBy("region_id", "product_id")
-        .agg(amount_sum("revenue").alias("revenue"))
+        .agg(cents_total("value_cents").alias("revenue"))
         .filter(F.col("revenue").isNotNull())
     )
     by_region = Window.partitionBy("region_id").orderBy(F.col("revenue").desc())

@@ -17,6 +17,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginscope.functions.money import cents_total
 from marginscope.operators import customers, models, orders, quality, reports, risk
 from marginscope.operators.lines import line_totals_by_order
 from marginscope.session import output_root
@@ -90,19 +91,19 @@ def refresh_dashboard(t: Tables, out: str) -> DataFrame:
     run = Run(t.spark, out)
     line_totals = run.put("order_line_totals", line_totals_by_order(t))
     headline = run.put(
-        "headline", reports.headline_figures(line_totals, "gross_revenue", "total_cost")
+        "headline", reports.headline_figures(line_totals, "gross_cents", "cost_cents")
     )
     per_customer = (
         line_totals.join(t.customer_orders.select("order_id", "customer_id"), "order_id")
         .groupBy("customer_id")
-        .agg(F.sum("gross_revenue").alias("revenue"), F.sum("total_cost").alias("cost"))
+        .agg(F.sum("gross_cents").alias("gross_cents"), F.sum("cost_cents").alias("cost_cents"))
     )
     per_name = (
         per_customer.join(t.customers.select("customer_id", "customer_name"), "customer_id")
         .groupBy("customer_name")
         .agg(
-            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-            F.sum("cost").cast("decimal(38,2)").alias("cost"),
+            cents_total("gross_cents").alias("revenue"),
+            cents_total("cost_cents").alias("cost"),
         )
         .withColumn("profit", (F.col("revenue") - F.col("cost")).cast("decimal(38,2)"))
     )
