@@ -23,6 +23,7 @@ from marginscope.operators.lines import (
     with_region_name,
 )
 from marginscope.operators.ranking import rank_by, value_prefix
+from marginscope.session import materialize
 from marginscope.sources.tables import Tables
 
 
@@ -66,6 +67,8 @@ def customer_profit_rank(t: Tables) -> DataFrame:
         "total_returns",
         (F.col("net_amount") - F.col("total_cost") - F.col("total_returns")).alias("profit"),
     )
+    # The rank reads the per-customer table three times; compute it once.
+    base = materialize(base)
     ranked = rank_by(base, "profit", "profit_rank", descending=True)
     return ranked.select(
         "customer_id",
@@ -122,7 +125,7 @@ def revenue_pareto(t: Tables) -> DataFrame:
     Columns: customer_id, revenue, cumulative_revenue, total_revenue,
     cumulative_percentage.
     """
-    revenue = customer_revenue(t)
+    revenue = materialize(customer_revenue(t))
     total = revenue.select(amount_sum("revenue")).scalar()
     running = value_prefix(revenue, "revenue", {"revenue": F.col("revenue")}, descending=True)
     return running.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the analyses are designed around.  Adaptive execution
 # re-plans joins from real shuffle sizes, coalesces small partitions and splits
@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -77,3 +78,15 @@ def output_root(spark: SparkSession) -> str:
 def broadcast_max_rows(spark: SparkSession) -> int:
     """Largest dimension, in rows, that joins may broadcast (default 2 million)."""
     return int(spark.conf.get(BROADCAST_ROWS_CONF, "2000000"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where a query reads an expensive intermediate result several times
+    (a scalar subquery, a bucketed prefix sum, a join back): the pipeline
+    behind it runs once, and a lost executor re-reads the checkpoint instead
+    of recomputing the pipeline.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
