@@ -16,6 +16,7 @@ from marginscope.functions.money import (
     zero_if_null,
 )
 from marginscope.operators.lines import (
+    line_totals_by_order,
     order_totals,
     payments_by_order,
     refunds_by_order,
@@ -225,18 +226,17 @@ def margin_leakage_by_customer(t: Tables) -> DataFrame:
     Columns: customer_id, gross_revenue, discount_given, total_cost, refunds,
     support_cost, margin.
     """
-    totals = order_totals(t).select(
-        "order_id",
-        "gross_cents",
-        "cost_cents",
-        discount_amount("gross_revenue", F.coalesce("discount_percent", F.lit(0))).alias("disc"),
-    )
+    totals = line_totals_by_order(t).select("order_id", "gross_cents", "cost_cents", "gross_revenue")
     refunds = refunds_by_order(t).select("order_id", "total_returns")
     per_order = (
         t.customer_orders.filter(F.col("customer_id").isNotNull())
-        .select("order_id", "customer_id")
+        .select("order_id", "customer_id", "discount_percent")
         .join(totals, "order_id", "left")
         .join(refunds, "order_id", "left")
+        .withColumn(
+            "disc",
+            discount_amount("gross_revenue", F.coalesce("discount_percent", F.lit(0))),
+        )
     )
     per_customer = per_order.groupBy("customer_id").agg(
         zero_if_null(cents_total("gross_cents")).alias("gross_revenue"),
@@ -272,7 +272,7 @@ def customer_360(t: Tables) -> DataFrame:
     first_order_date, last_order_date, gross_revenue, total_returns,
     amount_paid, ticket_count, support_cost.
     """
-    gross = order_totals(t).select("order_id", "gross_cents")
+    gross = line_totals_by_order(t).select("order_id", "gross_cents")
     per_order = (
         t.customer_orders.select("order_id", "customer_id", "order_date")
         .join(gross, "order_id", "left")

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginscope.session import broadcast_max_rows
 from marginscope.sources.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from marginscope.sources.tables import Tables
 
@@ -229,6 +230,11 @@ def classify_rows(t: Tables, name: str) -> DataFrame:
             .distinct()
             .withColumn(flag, F.lit(True))
         )
+        # A hot foreign key (one product on a third of all lines) costs
+        # nothing when the parent keys are broadcast; beyond the size bound
+        # adaptive execution splits the skewed partition instead.
+        if t.row_count(parent) <= broadcast_max_rows(t.spark):
+            parents = F.broadcast(parents)
         rows = rows.join(parents, column, "left")
         orphan = orphan | (F.col(column).isNotNull() & F.col(flag).isNull())
     reason = (

@@ -271,18 +271,16 @@ def top_products_per_region(t: Tables, k: int = 3) -> DataFrame:
     """The ``k`` best-selling products by revenue in each region, ties kept.
 
     product_rank = 1 + products in the region with strictly greater revenue.
-    Lines are reduced to one row per (customer, product) before the region is
-    attached; Spark then limits each region's candidates to the top ``k``
+    Lines meet their order once (one shuffle on order_id) and are reduced to
+    one row per (customer, product) before the region is attached; Spark then limits each region's candidates to the top ``k``
     within every partition before the final shuffle (window group limit), so
     no task holds all of a region's products.
     Columns: region_id, product_id, revenue, product_rank.
     """
     orders = t.customer_orders.select("order_id", "customer_id")
-    per_order_product = priced_lines(t).groupBy("order_id", "product_id").agg(
-        F.sum("value_cents").alias("value_cents")
-    )
     per_customer_product = (
-        per_order_product.join(orders, "order_id")
+        priced_lines(t)
+        .join(orders, "order_id")
         .groupBy("customer_id", "product_id")
         .agg(F.sum("value_cents").alias("value_cents"))
     )

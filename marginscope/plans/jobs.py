@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marginscope.functions.money import cents_total
 from marginscope.operators import customers, models, orders, quality, reports, risk
 from marginscope.operators.lines import line_totals_by_order
-from marginscope.session import output_root
+from marginscope.session import materialize, output_root
 from marginscope.sources import storage, synthetic
 from marginscope.sources.tables import Tables, load_tables
 from marginscope.sources.versions import commit_version, latest_version, new_version, write_version
@@ -185,9 +185,10 @@ def refund_propensity_model(spark: SparkSession, path: str) -> DataFrame:
     """Train the refund model on the dataset, save it, and score every order."""
     t = load_tables(spark, path)
     version = new_version(job_folder(spark, "refund_propensity_model", path))
-    model = models.train_refund_propensity(t, posixpath.join(version, "model"))
+    features = materialize(models.refund_features(t))
+    model = models.train_refund_propensity(t, posixpath.join(version, "model"), features)
     commit_version(spark, version)
-    return models.score_refund_propensity(model, t)
+    return models.score_refund_propensity(model, t, features)
 
 
 def customer_segments_kmeans(spark: SparkSession, path: str) -> DataFrame:
