@@ -177,6 +177,54 @@ def value_rule_violations(t: Tables) -> DataFrame:
     return _union(frames)
 
 
+def _parent_keys(t: Tables, parent: str, column: str, flag: str) -> DataFrame:
+    """Distinct non-null keys of ``parent`` named ``column``, flagged present.
+
+    Broadcast when the parent is proven small, so a hot foreign key value (one
+    product on a third of all lines) costs nothing; beyond the bound adaptive
+    execution splits the skewed partition instead.
+    """
+    keys = (
+        t[parent]
+        .select(F.col(PRIMARY_KEYS[parent]).alias(column))
+        .filter(F.col(column).isNotNull())
+        .distinct()
+        .withColumn(flag, F.lit(True))
+    )
+    if t.row_count(parent) <= broadcast_max_rows(t.spark):
+        keys = F.broadcast(keys)
+    return keys
+
+
+def orphan_rows(t: Tables) -> DataFrame:
+    """Per table with foreign keys: rows with at least one non-null foreign key
+    missing from its parent (a row orphaned twice counts once).
+
+    Rows are first counted per combination of foreign key values, so the
+    joins to the parents see one row per combination.
+    Columns: table_name, fk_violations.
+    """
+    frames = []
+    for child in TABLE_NAMES:
+        links = [(column, parent) for c, column, parent in FOREIGN_KEYS if c == child]
+        if not links:
+            continue
+        combos = t[child].groupBy(*[column for column, _ in links]).agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+        orphan = F.lit(False)
+        for column, parent in links:
+            flag = f"__has_{column}"
+            combos = combos.join(_parent_keys(t, parent, column, flag), column, "left")
+            orphan = orphan | (F.col(column).isNotNull() & F.col(flag).isNull())
+        frames.append(
+            combos.agg(F.sum(F.when(orphan, F.col("rows"))).alias("fk_violations")).select(
+                F.lit(child).alias("table_name"), "fk_violations"
+            )
+        )
+    return _union(frames)
+
+
 def key_violation_counts(t: Tables) -> DataFrame:
     """Per table: rows read, rows breaking the primary key, rows with an orphan
     foreign key.  Columns: table_name, row_count, pk_violations, fk_violations.
@@ -184,9 +232,7 @@ def key_violation_counts(t: Tables) -> DataFrame:
     pk = primary_key_violations(t).groupBy("table_name").agg(
         F.sum("row_count").alias("pk_violations")
     )
-    fk = foreign_key_violations(t).groupBy("table_name").agg(
-        F.sum("row_count").alias("fk_violations")
-    )
+    fk = orphan_rows(t)
     return (
         table_row_counts(t)
         .join(pk, "table_name", "left")
@@ -223,19 +269,7 @@ def classify_rows(t: Tables, name: str) -> DataFrame:
         if child != name:
             continue
         flag = f"__has_{column}"
-        parents = (
-            t[parent]
-            .select(F.col(PRIMARY_KEYS[parent]).alias(column))
-            .filter(F.col(column).isNotNull())
-            .distinct()
-            .withColumn(flag, F.lit(True))
-        )
-        # A hot foreign key (one product on a third of all lines) costs
-        # nothing when the parent keys are broadcast; beyond the size bound
-        # adaptive execution splits the skewed partition instead.
-        if t.row_count(parent) <= broadcast_max_rows(t.spark):
-            parents = F.broadcast(parents)
-        rows = rows.join(parents, column, "left")
+        rows = rows.join(_parent_keys(t, parent, column, flag), column, "left")
         orphan = orphan | (F.col(column).isNotNull() & F.col(flag).isNull())
     reason = (
         F.when(F.col(key).isNull(), F.lit("null_key"))

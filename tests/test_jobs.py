@@ -117,3 +117,15 @@ def test_kpi_tiles_match_python_formatting(spark):
     assert tiles["profit_text"] == money(figures["total_profit"])
     assert tiles["cost_text"] == money(figures["total_cost"])
     assert tiles["margin_text"] == f"{figures['profit_margin']}%"
+
+
+def test_publish_counts_a_doubly_orphaned_line_once(spark):
+    from .example import ROWS, example_tables
+
+    # A made-up line whose order and product both do not exist.
+    items = ROWS["order_items"] + [(8, 999, 99, 1)]
+    t = example_tables(spark, order_items=items)
+    counts = {r["table_name"]: r for r in quality.key_violation_counts(t).collect()}
+    assert counts["order_items"]["fk_violations"] == 1
+    assert counts["customer_orders"]["fk_violations"] == 0
+    assert counts["regions"]["fk_violations"] == 0
