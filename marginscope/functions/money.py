@@ -14,6 +14,10 @@ from pyspark.sql.types import DecimalType
 
 # Result type of money sums.
 AMOUNT = DecimalType(38, 2)
+# Common type for comparing amounts of different scales (net amounts carry
+# six decimals).  Spark compares DECIMAL(38,2) with DECIMAL(38,6) at two
+# decimals, so mixed comparisons cast both sides to this first.
+EXACT = DecimalType(38, 6)
 
 HUNDRED = Decimal("100.00")
 ONE_PERCENT = Decimal("0.01")

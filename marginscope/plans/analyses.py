@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.operators import (
     approx,
+    cash,
     concentration,
     customers,
     orders,
@@ -267,3 +268,18 @@ def approx_heavy_hitter_products(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_payment_delay_percentiles(spark: SparkSession, path: str) -> DataFrame:
     return approx.approx_payment_delay_percentiles(load_tables(spark, path))
+
+
+# Cash collection and refund exposure
+
+
+def product_refund_exposure(spark: SparkSession, path: str) -> DataFrame:
+    return cash.product_refund_exposure(load_tables(spark, path))
+
+
+def customer_payment_reliability(spark: SparkSession, path: str) -> DataFrame:
+    return cash.customer_payment_reliability(load_tables(spark, path))
+
+
+def days_sales_outstanding(spark: SparkSession, path: str) -> DataFrame:
+    return cash.days_sales_outstanding(load_tables(spark, path))
