@@ -51,13 +51,6 @@ def line_cents(quantity: str | Column, price: str | Column) -> Column:
     return q.cast("long") * to_cents(price)
 
 
-def line_value(quantity: str | Column, price: str | Column) -> Column:
-    """quantity x price as DECIMAL(38,2); null when either factor is null."""
-    return (F.col(quantity) if isinstance(quantity, str) else quantity).cast("long") * (
-        F.col(price) if isinstance(price, str) else price
-    )
-
-
 def amount_sum(column: str | Column) -> Column:
     """Exact sum of money, null when every term is null."""
     return F.sum(column).cast(AMOUNT)

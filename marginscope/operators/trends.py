@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from marginscope.functions.money import (
     AMOUNT,
-    amount_sum,
     amount_sum_or_zero,
     cents_total,
     as_double,

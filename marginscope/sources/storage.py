@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.operators.quality import classify_rows, key_violation_counts, table_row_counts
+from marginscope.operators.quality import classify_rows, key_violation_counts
 from marginscope.session import checkpoint_root
 from marginscope.sources.schema import PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from marginscope.sources.tables import Tables, table_path
@@ -109,7 +109,3 @@ def quarantine_bad_rows(t: Tables, out: str) -> DataFrame:
     commit_version(t.spark, version)
     return reduce(DataFrame.unionByName, reports)
 
-
-def dataset_summary(t: Tables) -> DataFrame:
-    """Row count per table, e.g. to confirm a write."""
-    return table_row_counts(t)

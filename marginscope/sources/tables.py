@@ -60,11 +60,6 @@ class Tables:
             return F.broadcast(df)
         return df
 
-    def with_tables(self, **replaced: DataFrame) -> "Tables":
-        """A copy of the bundle with some tables swapped out."""
-        frames = {name: replaced.get(name, self[name]) for name in TABLE_NAMES}
-        return Tables(self.spark, **frames)
-
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
         """Bundle DataFrames; missing tables are empty, all cast to the schema."""
