@@ -12,16 +12,16 @@ WITH order_totals AS (
 returns AS (SELECT order_id, COALESCE(SUM(return_amount), 0) AS total_returns FROM refunds GROUP BY order_id),
 per_customer AS (
     SELECT t.customer_id,
-           SUM(t.gross_revenue * (100 - t.discount_percent)) AS net100,
+           SUM(CAST(t.gross_revenue AS DECIMAL(18,2)) * (100 - t.discount_percent) * 0.01) AS net_dec,
            SUM(t.total_cost) AS total_cost,
            SUM(COALESCE(r.total_returns, 0)) AS total_returns
     FROM order_totals t LEFT JOIN returns r ON r.order_id = t.order_id
     GROUP BY t.customer_id
 ),
 ranked AS (
-    SELECT customer_id, CAST(net100 AS DOUBLE) / 100 AS total_revenue, total_cost, total_returns,
-           CAST(net100 / 100 - total_cost - total_returns AS DOUBLE) AS total_profit,
-           RANK() OVER (ORDER BY net100 / 100 - total_cost - total_returns DESC NULLS LAST) AS profit_rank
+    SELECT customer_id, CAST(net_dec AS DOUBLE) AS total_revenue, total_cost, total_returns,
+           CAST(net_dec - total_cost - total_returns AS DOUBLE) AS total_profit,
+           RANK() OVER (ORDER BY net_dec - total_cost - total_returns DESC NULLS LAST) AS profit_rank
     FROM per_customer
 )
 SELECT * FROM ranked ORDER BY profit_rank, customer_id NULLS LAST LIMIT 20

@@ -22,8 +22,10 @@ scored AS (
     SELECT b.customer_id, b.revenue, b.revenue - b.cost AS gross_profit,
            COALESCE(d.d, 0) AS avg_delay_days, COALESCE(r.r, 0) AS return_ratio,
            COALESCE(t.n, 0) AS ticket_count,
-           COALESCE(d.d, 0) * 0.3 + COALESCE(r.r, 0) * 100 * 0.3 + COALESCE(t.n, 0) * 0.2
-             + CASE WHEN b.revenue - b.cost < 0 THEN 20 ELSE 0 END AS risk_score
+           CAST(COALESCE(d.d, 0) AS DOUBLE) * CAST(0.3 AS DOUBLE)
+             + CAST(COALESCE(r.r, 0) AS DOUBLE) * CAST(100 AS DOUBLE) * CAST(0.3 AS DOUBLE)
+             + CAST(COALESCE(t.n, 0) AS DOUBLE) * CAST(0.2 AS DOUBLE)
+             + CASE WHEN b.revenue - b.cost < 0 THEN CAST(20 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END AS risk_score
     FROM base b
     LEFT JOIN delay d ON d.customer_id = b.customer_id
     LEFT JOIN ratio r ON r.customer_id = b.customer_id

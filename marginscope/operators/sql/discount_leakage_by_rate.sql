@@ -11,7 +11,7 @@ WITH order_totals AS (
 ),
 refund_rows AS (SELECT order_id, COUNT(*) AS n, SUM(return_amount) AS amount FROM refunds GROUP BY order_id)
 SELECT t.discount_percent, COUNT(*) AS order_count, SUM(t.gross_revenue) AS gross_revenue,
-       CAST(SUM(t.gross_revenue * t.discount_percent) AS DOUBLE) / 100 AS discount_amount,
+       CAST(SUM(CAST(t.gross_revenue AS DECIMAL(18,2)) * t.discount_percent * 0.01) AS DOUBLE) AS discount_amount,
        COUNT(r.n) AS refunded_orders, CAST(COUNT(r.n) AS DOUBLE) / COUNT(*) AS refund_rate,
        COALESCE(SUM(r.amount), 0) AS refunds
 FROM order_totals t LEFT JOIN refund_rows r ON r.order_id = t.order_id

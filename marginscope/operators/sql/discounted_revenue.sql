@@ -9,5 +9,5 @@ WITH order_totals AS (
     JOIN customer_orders o ON o.order_id = i.order_id
     GROUP BY o.order_id, o.customer_id, o.order_date, o.discount_percent
 )
-SELECT order_id, customer_id, gross_revenue, total_cost, CAST(gross_revenue AS DOUBLE) * (100 - CAST(discount_percent AS DOUBLE)) / 100 AS net_revenue
+SELECT order_id, customer_id, gross_revenue, total_cost, CAST((CAST(gross_revenue AS DECIMAL(18,2)) * (100 - discount_percent) * 0.01) AS DOUBLE) AS net_revenue
 FROM order_totals

@@ -13,7 +13,7 @@ returns AS (SELECT order_id, SUM(return_amount) AS total_returns FROM refunds GR
 support AS (SELECT customer_id, SUM(resolution_cost) AS support_cost FROM support_tickets GROUP BY customer_id),
 profit AS (
     SELECT t.order_id, t.customer_id,
-           CAST(gross_revenue AS DOUBLE) * (100 - CAST(discount_percent AS DOUBLE)) / 100 AS net_revenue,
+           (CAST(t.gross_revenue AS DECIMAL(18,2)) * (100 - t.discount_percent) * 0.01) AS net_dec,
            t.total_cost,
            COALESCE(r.total_returns, 0) AS returns,
            COALESCE(CAST(s.support_cost AS DOUBLE), 0) / 10 AS allocated_support_cost
@@ -23,6 +23,6 @@ profit AS (
 )
 SELECT order_id, customer_id, true_profit FROM (
     SELECT order_id, customer_id,
-           net_revenue - CAST(total_cost AS DOUBLE) - CAST(returns AS DOUBLE) - allocated_support_cost AS true_profit
+           CAST(net_dec - total_cost - returns AS DOUBLE) - allocated_support_cost AS true_profit
     FROM profit)
 WHERE true_profit < 0

@@ -12,7 +12,7 @@ WITH order_totals AS (
 returns AS (SELECT order_id, SUM(return_amount) AS total_returns FROM refunds GROUP BY order_id)
 SELECT CAST(date_trunc('month', t.order_date) AS DATE) AS order_month, COUNT(*) AS order_count,
        SUM(t.gross_revenue) AS gross_revenue, SUM(t.total_cost) AS total_cost,
-       CAST(SUM(t.gross_revenue * (100 - t.discount_percent)) AS DOUBLE) / 100 AS net_revenue,
+       CAST(SUM(CAST(t.gross_revenue AS DECIMAL(18,2)) * (100 - t.discount_percent) * 0.01) AS DOUBLE) AS net_revenue,
        COALESCE(SUM(r.total_returns), 0) AS refunds,
        SUM(t.gross_revenue) - SUM(t.total_cost) AS gross_profit
 FROM order_totals t LEFT JOIN returns r ON r.order_id = t.order_id

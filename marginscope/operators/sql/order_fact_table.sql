@@ -9,7 +9,7 @@ returns AS (SELECT order_id, COALESCE(SUM(return_amount), 0) AS total_returns FR
 paid AS (SELECT order_id, COALESCE(SUM(amount_paid), 0) AS amount_paid FROM payments GROUP BY order_id)
 SELECT o.order_id, o.customer_id, c.customer_name, r.region_name, o.order_date, o.discount_percent,
        COALESCE(l.line_count, 0) AS line_count, l.gross_revenue, l.total_cost,
-       CAST(l.gross_revenue AS DOUBLE) * (100 - CAST(o.discount_percent AS DOUBLE)) / 100 AS net_revenue,
+       CAST(CAST(l.gross_revenue AS DECIMAL(18,2)) * (100 - o.discount_percent) * 0.01 AS DOUBLE) AS net_revenue,
        COALESCE(rt.total_returns, 0) AS total_returns, COALESCE(pd.amount_paid, 0) AS amount_paid
 FROM customer_orders o
 LEFT JOIN customers c ON c.customer_id = o.customer_id

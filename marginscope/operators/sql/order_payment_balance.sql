@@ -12,11 +12,11 @@ WITH order_totals AS (
 paid AS (SELECT order_id, COALESCE(SUM(amount_paid), 0) AS amount_paid, COUNT(*) AS payment_count
          FROM payments GROUP BY order_id)
 SELECT o.order_id, o.customer_id,
-       CAST(t.gross_revenue AS DOUBLE) * (100 - CAST(o.discount_percent AS DOUBLE)) / 100 AS net_revenue,
+       CAST(CAST(t.gross_revenue AS DECIMAL(18,2)) * (100 - o.discount_percent) * 0.01 AS DOUBLE) AS net_revenue,
        COALESCE(p.amount_paid, 0) AS amount_paid,
        COALESCE(p.payment_count, 0) AS payment_count,
-       CAST(t.gross_revenue AS DOUBLE) * (100 - CAST(o.discount_percent AS DOUBLE)) / 100
-         - CAST(COALESCE(p.amount_paid, 0) AS DOUBLE) AS balance
+       CAST(CAST(t.gross_revenue AS DECIMAL(18,2)) * (100 - o.discount_percent) * 0.01
+            - COALESCE(p.amount_paid, 0) AS DOUBLE) AS balance
 FROM customer_orders o
 LEFT JOIN order_totals t ON t.order_id = o.order_id
 LEFT JOIN paid p ON p.order_id = o.order_id

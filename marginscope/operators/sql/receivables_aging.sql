@@ -14,15 +14,15 @@ paid AS (SELECT order_id, SUM(amount_paid) AS paid FROM payments
 open_orders AS (
     SELECT t.customer_id,
            date_diff('day', t.order_date, DATE '2025-03-31') AS age,
-           CAST(t.gross_revenue * (100 - t.discount_percent) AS DOUBLE) / 100
-             - CAST(COALESCE(p.paid, 0) AS DOUBLE) AS open_amount
+           CAST(t.gross_revenue AS DECIMAL(18,2)) * (100 - t.discount_percent) * 0.01
+             - COALESCE(p.paid, 0) AS open_amount
     FROM order_totals t LEFT JOIN paid p ON p.order_id = t.order_id
     WHERE t.order_date <= DATE '2025-03-31' AND t.customer_id IS NOT NULL
 )
 SELECT customer_id,
        CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60'
             WHEN age <= 90 THEN '61-90' ELSE '91+' END AS bucket,
-       COUNT(*) AS open_orders, SUM(open_amount) AS open_amount
+       COUNT(*) AS open_orders, CAST(SUM(open_amount) AS DOUBLE) AS open_amount
 FROM open_orders
 WHERE open_amount > 0
 GROUP BY 1, 2

@@ -10,6 +10,6 @@ WITH order_totals AS (
     GROUP BY o.order_id, o.customer_id, o.order_date, o.discount_percent
 ),
 returns AS (SELECT order_id, SUM(return_amount) AS total_returns FROM refunds GROUP BY order_id)
-SELECT t.order_id, t.customer_id, CAST(t.gross_revenue AS DOUBLE) * (100 - CAST(t.discount_percent AS DOUBLE)) / 100 AS net_revenue, r.total_returns
+SELECT t.order_id, t.customer_id, CAST((CAST(t.gross_revenue AS DECIMAL(18,2)) * (100 - t.discount_percent) * 0.01) AS DOUBLE) AS net_revenue, r.total_returns
 FROM order_totals t JOIN returns r ON r.order_id = t.order_id
-WHERE t.discount_percent IS NOT NULL AND r.total_returns > CAST(t.gross_revenue AS DOUBLE) * (100 - CAST(t.discount_percent AS DOUBLE)) / 100
+WHERE t.discount_percent IS NOT NULL AND r.total_returns > CAST((CAST(t.gross_revenue AS DECIMAL(18,2)) * (100 - t.discount_percent) * 0.01) AS DOUBLE)

@@ -16,7 +16,7 @@ regioned AS (
     LEFT JOIN regions rg ON rg.region_id = c.region_id)
 SELECT r.region_id, rg.region_name, COUNT(*) AS order_count, SUM(gross_revenue) AS gross_revenue,
        SUM(total_cost) AS total_cost,
-       CAST(SUM(gross_revenue * (100 - discount_percent)) AS DOUBLE) / 100 AS net_revenue,
+       CAST(SUM(CAST(gross_revenue AS DECIMAL(18,2)) * (100 - discount_percent) * 0.01) AS DOUBLE) AS net_revenue,
        SUM(gross_revenue) - SUM(total_cost) AS gross_profit
 FROM regioned r LEFT JOIN regions rg ON rg.region_id = r.region_id
 GROUP BY r.region_id, rg.region_name

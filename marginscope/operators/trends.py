@@ -307,5 +307,6 @@ def monthly_support_cost(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("ticket_count"),
         F.count_distinct("customer_id").alias("customers"),
         amount_sum_or_zero("resolution_cost").alias("total_cost"),
-        as_double(F.avg("resolution_cost")).alias("avg_cost"),
+        F.try_divide(as_double(F.sum("resolution_cost")), F.count("resolution_cost").cast("double"))
+        .alias("avg_cost"),
     )

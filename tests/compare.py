@@ -47,7 +47,7 @@ def _close(a, b, rel, abs_):
     return a == b
 
 
-def assert_rows_match(actual, expected, key_positions=None, rel=1e-9, abs_=1e-6, label=""):
+def assert_rows_match(actual, expected, key_positions=None, rel=1e-12, abs_=1e-9, label=""):
     """Assert two row lists match; sorted by key columns unless order matters."""
     actual, expected = normalize(actual), normalize(expected)
     assert len(actual) == len(expected), f"{label}: {len(actual)} rows vs {len(expected)} expected"
