@@ -62,12 +62,17 @@ def order_totals(t: Tables) -> DataFrame:
     discount is null).  Sum ``gross_cents``/``cost_cents`` with
     ``cents_total`` when aggregating further.
     """
-    orders = t.customer_orders.select("order_id", "customer_id", "order_date", "discount_percent")
-    return (
-        line_totals_by_order(t)
-        .join(orders, "order_id")
-        .withColumn("net_amount", net_amount("gross_revenue", "discount_percent"))
-    )
+    def build() -> DataFrame:
+        orders = t.customer_orders.select(
+            "order_id", "customer_id", "order_date", "discount_percent"
+        )
+        return (
+            line_totals_by_order(t)
+            .join(orders, "order_id")
+            .withColumn("net_amount", net_amount("gross_revenue", "discount_percent"))
+        )
+
+    return t.shared("order_totals", build)
 
 
 def refunds_by_order(t: Tables) -> DataFrame:

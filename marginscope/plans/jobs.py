@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions.money import cents_total
 from marginscope.operators import customers, models, orders, quality, reports, risk
-from marginscope.operators.lines import line_totals_by_order
+from marginscope.operators.lines import line_totals_by_order, order_totals
 from marginscope.session import materialize, output_root
 from marginscope.sources import storage, synthetic
 from marginscope.sources.tables import Tables, load_tables
@@ -120,6 +120,7 @@ def refresh_dashboard(t: Tables, out: str) -> DataFrame:
 
 def write_analysis_report(t: Tables, out: str, n: int = 20) -> DataFrame:
     """Write the three twenty-row analysis lists; return the profit ranking."""
+    t.pin("order_totals", order_totals)
     run = Run(t.spark, out)
     ranking = run.put("profit_rank", customers.customer_profit_rank_top(t, n))
     run.put("revenue_concentration", customers.revenue_pareto_top(t, n))

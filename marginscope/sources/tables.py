@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginscope.session import broadcast_max_rows
+from marginscope.session import broadcast_max_rows, materialize
 from marginscope.sources.schema import SCHEMAS, TABLE_NAMES
 from marginscope.sources.versions import exists, latest_version
 
@@ -32,6 +33,7 @@ class Tables:
     payments: DataFrame
     support_tickets: DataFrame
     _row_counts: dict[str, int] = field(default_factory=dict, repr=False)
+    _shared: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -60,6 +62,20 @@ class Tables:
             return F.broadcast(df)
         return df
 
+    def shared(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """An intermediate result several analyses start from, built once per bundle."""
+        if key not in self._shared:
+            self._shared[key] = build()
+        return self._shared[key]
+
+    def pin(self, key: str, build: Callable[["Tables"], DataFrame]) -> None:
+        """Materialize a shared intermediate result for the analyses that follow.
+
+        A job writing several outputs from one dataset pins what they all
+        start from (per-order totals), so the largest table is read once.
+        """
+        self._shared[key] = materialize(build(self))
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
         """Bundle DataFrames; missing tables are empty, all cast to the schema."""
