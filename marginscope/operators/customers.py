@@ -54,13 +54,16 @@ def customer_net_financials(t: Tables) -> DataFrame:
     )
 
 
-def customer_profit_rank(t: Tables) -> DataFrame:
+def customer_profit_rank(t: Tables, limit: int | None = None) -> DataFrame:
     """All customers ranked by net profit (revenue after discount, less cost and refunds).
 
     Ties share a rank and leave a gap; null profits rank last, together.
+    ``limit`` keeps the best ranks (see :func:`customer_profit_rank_top`).
     Columns: customer_id, total_revenue, total_cost, total_returns,
     total_profit, profit_rank.
     """
+    if limit is not None:
+        return customer_profit_rank_top(t, limit)
     base = _net_by_customer(t).select(
         "customer_id",
         "net_amount",
@@ -117,15 +120,19 @@ def customer_revenue(t: Tables) -> DataFrame:
     return _known(t, per_customer)
 
 
-def revenue_pareto(t: Tables) -> DataFrame:
+def revenue_pareto(t: Tables, limit: int | None = None) -> DataFrame:
     """Every known customer with the running share of all revenue, largest first.
 
+    ``limit`` keeps the highest revenues (see :func:`revenue_pareto_top`).
+
     cumulative_revenue sums every customer whose revenue is greater than or
     equal to this one's, so tied customers share it; a null revenue's running
     total is the grand total.  cumulative_percentage is rounded to 2 places.
     Columns: customer_id, revenue, cumulative_revenue, total_revenue,
     cumulative_percentage.
     """
+    if limit is not None:
+        return revenue_pareto_top(t, limit)
     revenue = materialize(customer_revenue(t))
     total = revenue.select(amount_sum("revenue")).scalar()
     running = value_prefix(revenue, "revenue", {"revenue": F.col("revenue")}, descending=True)

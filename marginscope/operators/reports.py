@@ -28,13 +28,16 @@ def headline_figures(lines: DataFrame, value: str = "value_cents", cost: str = "
     )
 
 
-def kpi_summary(t: Tables) -> DataFrame:
+def kpi_summary(t: Tables, formatted: bool = False) -> DataFrame:
     """Headline revenue, cost, gross profit and margin over all order lines.
 
     Lines are joined to products only: a line with a null or unknown order
     still counts.  Always one row; on empty input every value is null.
-    Columns: total_revenue, total_cost, total_profit, profit_margin.
+    Columns: total_revenue, total_cost, total_profit, profit_margin; with
+    ``formatted`` the display strings of :func:`kpi_tiles_formatted`.
     """
+    if formatted:
+        return kpi_tiles_formatted(t)
     return headline_figures(priced_lines(t))
 
 

@@ -64,13 +64,15 @@ def customer_risk_score(
     return_weight: float = 0.3,
     ticket_weight: float = 0.2,
     loss_penalty: float = 20.0,
+    limit: int | None = None,
 ) -> DataFrame:
     """Risk score of every customer with a counted order line.
 
     risk_score = avg_delay_days x 0.3 + return_ratio x 100 x 0.3
     + ticket_count x 0.2, plus 20 when gross profit is below zero.  Missing
     signals count as 0, and so do all three for the null customer id.  The
-    score is unbounded and may be negative (early payers).
+    score is unbounded and may be negative (early payers).  ``limit`` keeps
+    the highest scores, then customer_id ascending (null last).
 
     Columns: customer_id, revenue, gross_profit, avg_delay_days, return_ratio,
     ticket_count, risk_score.
@@ -94,7 +96,7 @@ def customer_risk_score(
         + tickets * F.lit(ticket_weight)
         + F.when(gross_profit < 0, F.lit(loss_penalty)).otherwise(F.lit(0.0))
     )
-    return joined.select(
+    scored = joined.select(
         "customer_id",
         "revenue",
         gross_profit.alias("gross_profit"),
@@ -103,15 +105,16 @@ def customer_risk_score(
         tickets.alias("ticket_count"),
         score.cast("double").alias("risk_score"),
     )
+    if limit is None:
+        return scored
+    return scored.orderBy(
+        F.col("risk_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last()
+    ).limit(limit)
 
 
 def riskiest_customers(t: Tables, n: int = 20) -> DataFrame:
     """The ``n`` highest risk scores, then customer_id ascending (null last)."""
-    return (
-        customer_risk_score(t)
-        .orderBy(F.col("risk_score").desc_nulls_last(), F.col("customer_id").asc_nulls_last())
-        .limit(n)
-    )
+    return customer_risk_score(t, limit=n)
 
 
 def region_risk_summary(t: Tables) -> DataFrame:

@@ -54,6 +54,11 @@ def publish_dataset(t: Tables, target: str, source: str | None = None) -> DataFr
     )
 
 
+def write_tables(t: Tables, path: str, source: str | None = None) -> DataFrame:
+    """Write a dataset to ``path`` after checking its keys (see :func:`publish_dataset`)."""
+    return publish_dataset(t, path, source)
+
+
 def quarantine_bad_rows(t: Tables, out: str) -> DataFrame:
     """Write clean tables and a quarantine table; report what went where.
 

@@ -148,3 +148,12 @@ def test_unknown_customer_is_a_group_or_dropped(spark):
     assert None in [r["customer_id"] for r in customers.customer_gross_financials(t).collect()]
     assert None not in [r["customer_id"] for r in customers.customer_revenue(t).collect()]
     assert "Dune" not in [r["customer_name"] for r in customers.gross_by_name(t).collect()]
+
+
+def test_previews_and_formatted_summary(t):
+    assert [r[0] for r in orders.order_financials(t, limit=2).collect()] == [101, 102]
+    assert [r[0] for r in orders.order_true_profit(t, limit=3).collect()] == [101, 102, 103]
+    assert [r[0] for r in customers.customer_profit_rank(t, limit=3).collect()] == [1, 2, 3]
+    assert [r[0] for r in customers.revenue_pareto(t, limit=2).collect()] == [1, 2]
+    assert [r[0] for r in risk.customer_risk_score(t, limit=2).collect()] == [1, 3]
+    assert rows(reports.kpi_summary(t, formatted=True)) == [("$1,200", "$320", "$880", "26.67%")]
