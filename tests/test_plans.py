@@ -66,3 +66,11 @@ def test_global_rank_window_is_partitioned_by_bucket(spark):
     t = load_tables(spark, data_dir("sf0.001"))
     text = customers.customer_profit_rank(t)._jdf.queryExecution().optimizedPlan().toString()
     assert "windowspecdefinition(__rank_bucket" in text
+
+
+def test_command_line_lists_every_runnable_analysis():
+    from marginscope.__main__ import runnable_names
+
+    names = runnable_names()
+    assert {"order_true_profit", "customer_profit_rank", "streaming_daily_cash_receipts",
+            "dashboard_refresh", "days_sales_outstanding"} <= set(names)
