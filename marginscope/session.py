@@ -67,11 +67,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs store their result tables.
 
-    ``spark.marginscope.outputDir`` if set, else ``<warehouse>/marginscope``.
+    ``spark.marginscope.outputDir`` if set; otherwise a folder next to the
+    checkpoints, ``<checkpoint root>/marginscope-output``, which is shared
+    storage on a cluster.  Production jobs should set the setting.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = posixpath.join(_warehouse(spark), "marginscope")
+        root = posixpath.join(checkpoint_root(spark), "marginscope-output")
     return root.rstrip("/")
 
 
