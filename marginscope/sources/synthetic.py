@@ -11,6 +11,10 @@ Shape at scale 1 (counts grow with ``scale`` except regions): 4 regions,
 Products cost 50-500 and sell for 20-300 more; discounts are 0, 5, 10, 15 or
 20 percent; orders and tickets fall in the two years before ``as_of``,
 customers joined in the three years before it.
+
+``hot_customer_share`` and ``hot_product_share`` send that share of orders to
+customer 1 and of lines to product 1, to test how jobs cope with hot keys at
+any scale.
 """
 
 from __future__ import annotations
@@ -49,8 +53,14 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _hot(seed: int, column: str, share: float, key: str = "id") -> Column:
+    """True for about ``share`` of rows, chosen by hash."""
+    return _uniform(seed, column, 0, 999_999, key) < F.lit(int(share * 1_000_000))
+
+
 def generate_dataset(spark: SparkSession, scale: float = 1.0, seed: int = 42,
-                     as_of: str | dt.date = "2025-01-01") -> Tables:
+                     as_of: str | dt.date = "2025-01-01", hot_customer_share: float = 0.0,
+                     hot_product_share: float = 0.0) -> Tables:
     """Generate all eight tables lazily; keys are unique and every reference resolves."""
     n_customers = max(1, round(500 * scale))
     n_products = max(1, round(50 * scale))
@@ -86,7 +96,9 @@ def generate_dataset(spark: SparkSession, scale: float = 1.0, seed: int = 42,
     )
     orders = spark.range(1, n_orders + 1).select(
         F.col("id").alias("order_id"),
-        _uniform(seed, "customer", 1, n_customers).alias("customer_id"),
+        F.when(_hot(seed, "hot_customer", hot_customer_share), F.lit(1).cast("long"))
+        .otherwise(_uniform(seed, "customer", 1, n_customers))
+        .alias("customer_id"),
         F.date_sub(day0, _uniform(seed, "ordered", 0, 2 * 365).cast("int")).alias("order_date"),
         _pick(seed, "discount", DISCOUNTS).alias("discount_percent"),
     )
@@ -100,7 +112,9 @@ def generate_dataset(spark: SparkSession, scale: float = 1.0, seed: int = 42,
         .select(
             ((F.col("order_id") - 1) * 3 + F.col("pos")).alias("order_item_id"),
             "order_id",
-            _uniform(seed, "item_product", 1, n_products, key="line_key").alias("product_id"),
+            F.when(_hot(seed, "hot_product", hot_product_share, key="line_key"), F.lit(1).cast("long"))
+            .otherwise(_uniform(seed, "item_product", 1, n_products, key="line_key"))
+            .alias("product_id"),
             _uniform(seed, "quantity", 1, 5, key="line_key").alias("quantity"),
         )
     )

@@ -129,3 +129,15 @@ def test_publish_counts_a_doubly_orphaned_line_once(spark):
     assert counts["order_items"]["fk_violations"] == 1
     assert counts["customer_orders"]["fk_violations"] == 0
     assert counts["regions"]["fk_violations"] == 0
+
+
+def test_generator_hot_keys(spark):
+    t = synthetic.generate_dataset(spark, scale=1.0, seed=9, hot_customer_share=0.33,
+                                   hot_product_share=0.33)
+    orders_n = t.customer_orders.count()
+    hot_orders = t.customer_orders.filter("customer_id = 1").count()
+    lines_n = t.order_items.count()
+    hot_lines = t.order_items.filter("product_id = 1").count()
+    assert 0.28 <= hot_orders / orders_n <= 0.40
+    assert 0.28 <= hot_lines / lines_n <= 0.40
+    assert quality.foreign_key_violations(t).count() == 0
