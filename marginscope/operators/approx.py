@@ -79,7 +79,9 @@ def approx_heavy_hitter_products(t: Tables, threshold: float = 0.01) -> DataFram
     products = t.dimension("products", "product_id")
     lines = t.order_items.select("product_id").join(products, "product_id")
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = lines.select(F.count(F.lit(1))).scalar()
+    # The total is taken from the per-product counts, not from a second pass
+    # over the lines.
+    total = counts.select(F.sum("lines")).scalar()
     share = F.col("lines").cast("double") / total.cast("double")
     return counts.select("product_id", share.alias("line_share")).filter(
         F.col("line_share") >= F.lit(threshold)
