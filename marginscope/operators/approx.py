@@ -1,7 +1,11 @@
 """Cheap estimates with stated error bounds: distinct counts, quantiles, heavy hitters.
 
-Sketches merge map-side, so each estimate costs one pass and a shuffle of
-small partial states, never the rows themselves.
+Distinct counts use HyperLogLog sketches and quantiles KLL sketches, both
+mergeable.  They are built in two levels: first per group and salt (a hash
+of the row's key), so a group holding a third of all rows is spread over
+many tasks, then the salted sketches of each group are merged.  No task ever
+merges more than one sketch per salt, however many partitions produced
+them; only fixed-size sketches are shuffled, never the rows.
 """
 
 from __future__ import annotations
@@ -9,18 +13,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.money import days_between, month_start
+from marginscope.functions.money import days_between, from_cents, month_start
 from marginscope.operators.lines import order_totals
 from marginscope.sources.tables import Tables
 
-# HyperLogLog++ relative standard deviation: 1%, so a 5% bound is five sigma.
-DISTINCT_RSD = 0.01
-# percentile_approx accuracy: rank error at most 1/accuracy of the rows.
-QUANTILE_ACCURACY = 10_000
+# HyperLogLog with 2^14 slots: relative standard error about 0.8%, so a 5%
+# bound is over six standard errors.
+HLL_LG_K = 14
+# KLL sketch size: normalized rank error about 0.3% (99% confidence), well
+# inside a 1% rank bound.
+KLL_K = 1000
+# Salts per group in the first level of sketch building.
+SALTS = 64
+
+
+def _salt(*keys: str):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(SALTS))
+
+
+def distinct_estimate(df: DataFrame, groups: list[str], value: str, salt_keys: list[str]) -> DataFrame:
+    """Estimated distinct non-null ``value`` per group, merged from salted HLL sketches.
+
+    Columns: the group columns, then ``estimate`` (bigint).
+    """
+    level1 = df.groupBy(*groups, _salt(*salt_keys).alias("_salt")).agg(
+        F.hll_sketch_agg(value, HLL_LG_K).alias("_sketch")
+    )
+    return level1.groupBy(*groups).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("estimate")
+    )
+
+
+def quantile_sketch(df: DataFrame, groups: list[str], value: str, salt_keys: list[str]) -> DataFrame:
+    """One merged KLL sketch of the bigint ``value`` per group (column ``sketch``)."""
+    level1 = df.groupBy(*groups, _salt(*salt_keys).alias("_salt")).agg(
+        F.kll_sketch_agg_bigint(value, KLL_K).alias("_sketch")
+    )
+    return level1.groupBy(*groups).agg(F.kll_merge_agg_bigint("_sketch").alias("sketch"))
 
 
 def approx_distinct_customers_per_month(t: Tables) -> DataFrame:
-    """Estimated distinct buyers per order month, via HyperLogLog++.
+    """Estimated distinct buyers per order month, from HyperLogLog sketches.
 
     Rows missing the order date or customer are left out.  The estimate never
     exceeds the exact number of order rows that month.
@@ -28,15 +61,13 @@ def approx_distinct_customers_per_month(t: Tables) -> DataFrame:
     """
     orders = t.customer_orders.filter(
         F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
-    )
-    monthly = orders.groupBy(month_start("order_date").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("exact_orders"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers"),
-    )
-    return monthly.select(
+    ).select(month_start("order_date").alias("order_month"), "order_id", "customer_id")
+    exact = orders.groupBy("order_month").agg(F.count(F.lit(1)).alias("exact_orders"))
+    estimate = distinct_estimate(orders, ["order_month"], "customer_id", ["customer_id"])
+    return exact.join(estimate, "order_month").select(
         "order_month",
         "exact_orders",
-        F.least("approx_customers", "exact_orders").cast("long").alias("approx_customers"),
+        F.least("estimate", "exact_orders").cast("long").alias("approx_customers"),
     )
 
 
@@ -46,24 +77,21 @@ ORDER_VALUE_QUANTILES = (0.5, 0.9, 0.99)
 def approx_order_value_quantiles(
     t: Tables, quantiles: tuple[float, ...] = ORDER_VALUE_QUANTILES
 ) -> DataFrame:
-    """Approximate quantiles of order gross revenue (rank error at most 1/10,000).
+    """Approximate quantiles of order gross revenue (rank error well under 1%).
 
-    Orders with a null gross revenue are left out.  Columns: quantile, value.
+    Gross revenue is sketched in whole cents, so each quantile is an actual
+    order's revenue.  Orders with a null gross revenue are left out.
+    Columns: quantile, value.
     """
-    values = order_totals(t).filter(F.col("gross_revenue").isNotNull())
-    estimate = values.agg(
-        F.percentile_approx("gross_revenue", list(quantiles), QUANTILE_ACCURACY).alias("v")
-    )
-    return estimate.select(
-        F.explode(
-            F.arrays_zip(
-                F.array(*[F.lit(float(q)) for q in quantiles]).alias("quantile"),
-                F.col("v").alias("value"),
-            )
-        ).alias("q")
+    values = order_totals(t).filter(F.col("gross_cents").isNotNull())
+    merged = quantile_sketch(values, [], "gross_cents", ["order_id"])
+    ranks = F.array(*[F.lit(float(q)) for q in quantiles])
+    cents = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    return merged.select(
+        F.explode(F.arrays_zip(ranks.alias("quantile"), cents.alias("cents"))).alias("q")
     ).select(
         F.col("q.quantile").alias("quantile"),
-        F.col("q.value").cast("decimal(38,2)").alias("value"),
+        from_cents("q.cents").alias("value"),
     )
 
 
@@ -96,21 +124,22 @@ def approx_payment_delay_percentiles(t: Tables) -> DataFrame:
     """
     orders = t.customer_orders.select("order_id", "order_date")
     delays = (
-        t.payments.select("order_id", "payment_date")
+        t.payments.select("payment_id", "order_id", "payment_date")
         .join(orders, "order_id")
         .filter(F.col("payment_date").isNotNull() & F.col("order_date").isNotNull())
         .select(
+            "payment_id",
+            "order_id",
             month_start("order_date").alias("order_month"),
-            days_between("payment_date", "order_date").alias("delay"),
+            days_between("payment_date", "order_date").cast("long").alias("delay"),
         )
     )
-    monthly = delays.groupBy("order_month").agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.percentile_approx("delay", [0.5, 0.9], QUANTILE_ACCURACY).alias("p"),
-    )
-    return monthly.select(
+    counts = delays.groupBy("order_month").agg(F.count(F.lit(1)).alias("payments"))
+    sketches = quantile_sketch(delays, ["order_month"], "delay", ["payment_id", "order_id"])
+    p = F.kll_sketch_get_quantile_bigint("sketch", F.array(F.lit(0.5), F.lit(0.9)))
+    return counts.join(sketches, "order_month").select(
         "order_month",
         "payments",
-        F.col("p")[0].cast("int").alias("p50_delay_days"),
-        F.col("p")[1].cast("int").alias("p90_delay_days"),
+        p[0].cast("int").alias("p50_delay_days"),
+        p[1].cast("int").alias("p90_delay_days"),
     )
