@@ -89,12 +89,23 @@ def exact_duplicate_rows(t: Tables) -> DataFrame:
     """Whole rows delivered two or more times, identical in every column.
 
     Nulls equal nulls.  Rows that share a key but differ elsewhere are not
-    duplicates of each other.  Columns: table_name, key_value, copies.
+    duplicates of each other.  Identical rows share their primary key, so
+    keys are counted first (shuffling one column, not whole rows) and only
+    rows whose key repeats are grouped by every column.
+    Columns: table_name, key_value, copies.
     """
     frames = []
     for name in TABLE_NAMES:
         columns = [f.name for f in SCHEMAS[name].fields]
-        counts = t[name].groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+        key = PRIMARY_KEYS[name]
+        table = t[name]
+        repeated = (
+            table.groupBy(F.col(key).alias("_key"))
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") >= 2)
+        )
+        candidates = table.join(repeated, table[key].eqNullSafe(repeated["_key"]), "left_semi")
+        counts = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
         frames.append(
             counts.filter(F.col("copies") >= 2).select(
                 F.lit(name).alias("table_name"),
