@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginscope.session import broadcast_max_rows, materialize
 from marginscope.sources.schema import SCHEMAS, TABLE_NAMES
-from marginscope.sources.versions import exists, latest_version
+from marginscope.sources.versions import exists, hadoop_fs, latest_version
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,6 +34,7 @@ class Tables:
     support_tickets: DataFrame
     _row_counts: dict[str, int] = field(default_factory=dict, repr=False)
     _shared: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    root: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -44,9 +45,20 @@ class Tables:
         return [(name, self[name]) for name in TABLE_NAMES]
 
     def row_count(self, name: str) -> int:
-        """Rows in a table, counted once per bundle."""
+        """Rows in a table, counted once per bundle.
+
+        For tables read from storage the count is also remembered for the
+        process, keyed by the files' size and modification time, so many
+        analyses over one unchanged dataset count each lookup table once.
+        """
         if name not in self._row_counts:
-            self._row_counts[name] = self[name].count()
+            stamp = _storage_stamp(self.spark, table_path(self.root, name)) if self.root else None
+            if stamp is not None and stamp in _COUNTED:
+                self._row_counts[name] = _COUNTED[stamp]
+            else:
+                self._row_counts[name] = self[name].count()
+                if stamp is not None:
+                    _COUNTED[stamp] = self._row_counts[name]
         return self._row_counts[name]
 
     def dimension(self, name: str, *columns: str) -> DataFrame:
@@ -98,6 +110,24 @@ class Tables:
         return cls.from_frames(spark, frames)
 
 
+# Row counts of stored tables by (path, bytes, files, modification time).
+_COUNTED: dict[tuple, int] = {}
+
+
+def _storage_stamp(spark: SparkSession, path: str) -> tuple | None:
+    """What identifies the stored state of a table: path, size, files, last change."""
+    p, fs = hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return None
+    summary = fs.getContentSummary(p)
+    return (
+        path,
+        int(summary.getLength()),
+        int(summary.getFileCount()),
+        int(fs.getFileStatus(p).getModificationTime()),
+    )
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
@@ -113,4 +143,6 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
         version = latest_version(spark, root)
         if version is not None:
             root = version
-    return Tables(spark, **{name: read_table(spark, root, name) for name in TABLE_NAMES})
+    return Tables(
+        spark, **{name: read_table(spark, root, name) for name in TABLE_NAMES}, root=root
+    )
