@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,10 @@ def _same_folder(a: str, b: str) -> bool:
     return norm(a) == norm(b)
 
 
+# Tables processed at once by jobs that treat the eight tables separately.
+TABLE_WORKERS = 4
+
+
 def publish_dataset(t: Tables, target: str, source: str | None = None) -> DataFrame:
     """Replace the dataset in ``target`` with ``t``, but only if every key holds.
 
@@ -76,38 +81,42 @@ def quarantine_bad_rows(t: Tables, out: str) -> DataFrame:
     """
     checkpoint_root(t.spark)
     version = new_version(out)
-    quarantined, reports = [], []
-    for name in TABLE_NAMES:
+
+    def classify_and_write(name: str) -> tuple[DataFrame, DataFrame]:
         columns = [f.name for f in SCHEMAS[name].fields]
         classified = classify_rows(t, name).checkpoint(eager=True)
         classified.filter(F.col("reason").isNull()).select(*columns).write.parquet(
             table_path(posixpath.join(version, "clean"), name)
         )
-        quarantined.append(
-            classified.filter(F.col("reason").isNotNull()).select(
-                F.lit(name).alias("table_name"),
-                "reason",
-                F.col(PRIMARY_KEYS[name]).alias("key_value"),
-                F.col("copies").alias("copies"),
-                F.to_json(F.struct(*columns)).alias("row_json"),
-            )
+        quarantined = classified.filter(F.col("reason").isNotNull()).select(
+            F.lit(name).alias("table_name"),
+            "reason",
+            F.col(PRIMARY_KEYS[name]).alias("key_value"),
+            F.col("copies").alias("copies"),
+            F.to_json(F.struct(*columns)).alias("row_json"),
         )
-        reports.append(
-            classified.agg(
-                F.sum("copies").alias("rows_read"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-                F.count(F.when(F.col("reason").isNull(), True)).alias("rows_kept"),
-                F.count(F.when(F.col("reason").isNotNull(), True)).alias("rows_quarantined"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                F.coalesce(F.col("rows_read"), F.lit(0)).cast("long").alias("rows_read"),
-                (F.coalesce(F.col("rows_read"), F.lit(0)) - F.col("distinct_rows"))
-                .cast("long")
-                .alias("repeats_dropped"),
-                "rows_kept",
-                "rows_quarantined",
-            )
+        report = classified.agg(
+            F.sum("copies").alias("rows_read"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.count(F.when(F.col("reason").isNull(), True)).alias("rows_kept"),
+            F.count(F.when(F.col("reason").isNotNull(), True)).alias("rows_quarantined"),
+        ).select(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.col("rows_read"), F.lit(0)).cast("long").alias("rows_read"),
+            (F.coalesce(F.col("rows_read"), F.lit(0)) - F.col("distinct_rows"))
+            .cast("long")
+            .alias("repeats_dropped"),
+            "rows_kept",
+            "rows_quarantined",
         )
+        return quarantined, report
+
+    # The eight tables are independent; submitting their jobs from a few
+    # threads keeps the cluster busy while small tables finish.
+    with ThreadPoolExecutor(max_workers=TABLE_WORKERS) as pool:
+        results = list(pool.map(classify_and_write, TABLE_NAMES))
+    quarantined = [q for q, _ in results]
+    reports = [r for _, r in results]
     reduce(DataFrame.unionByName, quarantined).write.parquet(
         posixpath.join(version, "quarantine.parquet")
     )

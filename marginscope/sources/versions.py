@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,7 +68,13 @@ def write_version(outputs: dict[str, DataFrame], base: str) -> str:
         raise ValueError("nothing to write")
     spark = next(iter(outputs.values())).sparkSession
     version = new_version(base)
-    for name, df in outputs.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("errorifexists").parquet(posixpath.join(version, name))
+
+    # Outputs are independent; a few threads submit their write jobs at once.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, outputs.items()))
     commit_version(spark, version)
     return version
