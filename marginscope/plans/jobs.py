@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,12 @@ class Run:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def put_all(self, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent outputs, their jobs submitted from a few threads."""
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            stored = pool.map(lambda item: (item[0], self.put(*item)), outputs.items())
+            return dict(stored)
+
     def commit(self) -> None:
         commit_version(self.spark, self.version)
 
@@ -108,11 +115,14 @@ def refresh_dashboard(t: Tables, out: str) -> DataFrame:
         .withColumn("profit", (F.col("revenue") - F.col("cost")).cast("decimal(38,2)"))
     )
     per_name = run.put("profit_by_name", per_name)
-    run.put("best_customers", reports.best_names(per_name, 10))
-    run.put("worst_customers", reports.worst_names(per_name, 10))
-    run.put(
-        "revenue_concentration",
-        reports.running_share(reports.highest_revenue_names(per_name, 20)),
+    run.put_all(
+        {
+            "best_customers": reports.best_names(per_name, 10),
+            "worst_customers": reports.worst_names(per_name, 10),
+            "revenue_concentration": reports.running_share(
+                reports.highest_revenue_names(per_name, 20)
+            ),
+        }
     )
     run.commit()
     return headline
@@ -122,9 +132,14 @@ def write_analysis_report(t: Tables, out: str, n: int = 20) -> DataFrame:
     """Write the three twenty-row analysis lists; return the profit ranking."""
     t.pin("order_totals", order_totals)
     run = Run(t.spark, out)
-    ranking = run.put("profit_rank", customers.customer_profit_rank_top(t, n))
-    run.put("revenue_concentration", customers.revenue_pareto_top(t, n))
-    run.put("riskiest_customers", risk.riskiest_customers(t, n))
+    stored = run.put_all(
+        {
+            "profit_rank": customers.customer_profit_rank_top(t, n),
+            "revenue_concentration": customers.revenue_pareto_top(t, n),
+            "riskiest_customers": risk.riskiest_customers(t, n),
+        }
+    )
+    ranking = stored["profit_rank"]
     run.commit()
     return ranking.orderBy(
         F.col("profit_rank").asc_nulls_last(), F.col("customer_id").asc_nulls_last()
