@@ -74,3 +74,13 @@ def test_command_line_lists_every_runnable_analysis():
     names = runnable_names()
     assert {"order_true_profit", "customer_profit_rank", "streaming_daily_cash_receipts",
             "dashboard_refresh", "days_sales_outstanding"} <= set(names)
+
+
+def test_command_line_writes_a_result(spark, tmp_path):
+    from marginscope.__main__ import main
+
+    out = str(tmp_path / "kpi")
+    main(["kpi_summary", data_dir("sf0.001"), "--out", out])
+    written = spark.read.parquet(out).collect()
+    assert len(written) == 1
+    assert written[0]["total_revenue"] is not None
