@@ -5,10 +5,18 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginscope.llm import byte_pairs, packing, token_files
+from marginscope.llm import (
+    byte_pairs,
+    embeddings,
+    language,
+    line_rules,
+    packing,
+    simhash,
+    token_files,
+)
 from marginscope.llm.tokens import RANKS_FILE, TOKENIZER_FILE, tokenizer_path
 from marginscope.session import output_root
 
@@ -60,3 +68,38 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.token_pieces(_table(spark, sf_dir, "documents"), tokenizer_path(TOKENIZER_FILE))
     sized = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return packing.pack(_stored(sized, "token-pieces"))
+
+
+def _held_out() -> Column:
+    """A fifth of all documents, by a checksum of their id, on which models are judged."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def cleaned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts, and whether the line rules keep it."""
+    return line_rules.clean_documents(_table(spark, sf_dir, "documents")).drop("clean_text")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, predicted by a model fitted on four fifths of them."""
+    docs = _table(spark, sf_dir, "documents")
+    model = language.train(docs.where(~_held_out()))
+    return language.identify(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of near-duplicates."""
+    prints = simhash.fingerprints(_table(spark, sf_dir, "documents"), shingle_words=3)
+    grouped = simhash.near_duplicates(_stored(prints, "fingerprints"), radius=2)
+    return grouped.select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's number of near vectors, its group, and whether it stands for the group."""
+    return embeddings.near_vectors(_table(spark, sf_dir, "embeddings"), threshold=0.9).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id")
+    )

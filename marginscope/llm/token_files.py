@@ -12,6 +12,7 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,11 +91,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy(F.col("first_id").asc_nulls_first(), "last_id", "path").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    files = (
-        spark.read.parquet(f"{folder.rstrip('/')}/manifest")
-        .select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
-        .repartition("path")
-    )
+    manifest = spark.read.parquet(f"{folder.rstrip('/')}/manifest")
+    files = manifest.select(
+        "path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start")
+    ).repartition(max(1, manifest.count()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,11 +178,17 @@ def _seek_table(file) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(file.read(keys), dtype="<i8"), table[:-1]
 
 
+@lru_cache(maxsize=1)
+def _decompressor():
+    import zstandard
+
+    return zstandard.ZstdDecompressor()
+
+
 def _frame(file, entry: np.void) -> bytes:
     import xxhash
-    import zstandard
 
-    frame = zstandard.ZstdDecompressor().decompress(file.read(int(entry["stored"])))
+    frame = _decompressor().decompress(file.read(int(entry["stored"])))
     if xxhash.xxh64_intdigest(frame) & 0xFFFFFFFF != entry["checksum"]:
         raise ValueError("a frame does not match its checksum")
     return frame
