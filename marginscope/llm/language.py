@@ -57,7 +57,7 @@ class LanguageModel:
         return self.languages[best], float(chances[best])
 
 
-def train(labelled: DataFrame, *, most_rows: int = 6000, seed: int = 7) -> LanguageModel:
+def train(labelled: DataFrame, *, most_rows: int = 4000, seed: int = 7) -> LanguageModel:
     """Fit a model on about ``most_rows`` rows of ``text`` and ``lang``, evenly drawn.
 
     Rows without a language or without letters are left out.  The texts are

@@ -1,6 +1,6 @@
 """Cleaning documents line by line, and rejecting those of which too little is left.
 
-Each line is judged on its own: a line that ends without punctuation, that is
+Each line is judged on its own: a line without punctuation towards its end, that is
 mostly separators or symbols, that repeats one word, or that states a licence
 or another notice is removed.  A document that loses too many of its words this
 way is rejected, as are very short ones and those that mostly repeat themselves.
@@ -19,6 +19,8 @@ from marginscope.llm.words import repeated_words, split_words, word_hashes
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\x0c"
+# Prose ends a sentence, or a part of one, within so many words.
+SENTENCE_WORDS = 25
 SENTENCE_ENDS = ".!?…:;\"'”’»)]。！？"
 
 # Words that separate the entries of a menu rather than say something.
@@ -101,7 +103,7 @@ def line_passes(line: str) -> bool:
     words = line.split()
     if not words:
         return True
-    if words[-1][-1] not in SENTENCE_ENDS:
+    if not any(word[-1] in SENTENCE_ENDS for word in words[-SENTENCE_WORDS:]):
         return False
     if sum(word in SEPARATORS for word in words) > SEPARATOR_SHARE * len(words):
         return False

@@ -14,12 +14,17 @@ from marginscope.llm import (
     language,
     line_rules,
     packing,
+    preferences,
+    repeated_spans,
     simhash,
     token_files,
 )
 from marginscope.llm.tokens import RANKS_FILE, TOKENIZER_FILE, tokenizer_path
 from marginscope.session import output_root
 
+# Documents that score less are taken for bad ones.
+QUALITY_CUT = 0.3
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
@@ -80,6 +85,19 @@ def cleaned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_rules.clean_documents(_table(spark, sf_dir, "documents")).drop("clean_text")
 
 
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, scored by a model fitted on labels of four fifths of them."""
+    featured = _stored(preferences.with_features(_table(spark, sf_dir, "documents")), "features")
+    labels = _table(spark, sf_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    model = preferences.train(featured.where(~_held_out()).join(labels, "doc_id"))
+    return preferences.score(featured, model, at_cut=QUALITY_CUT).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted"),
+    )
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, predicted by a model fitted on four fifths of them."""
     docs = _table(spark, sf_dir, "documents")
@@ -103,3 +121,11 @@ def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embeddings.near_vectors(_table(spark, sf_dir, "embeddings"), threshold=0.9).withColumn(
         "kept", F.col("vec_id") == F.col("component_id")
     )
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's words that no earlier document has in the same sequence of 13."""
+    cleaned = repeated_spans.remove_repeated_spans(_table(spark, sf_dir, "documents"), _stored)
+    # The words again, whatever white space the text had between them.
+    words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
