@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Rows handled at once, so that a batch of long texts stays small in memory.
 SLICE_ROWS = 256
@@ -20,7 +22,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) ->
 
 
 def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
 ) -> DataFrame:
     """Apply ``function`` to every small batch of ``df``; its columns follow ``schema``."""
 
@@ -37,3 +39,14 @@ def id_lists(blocks: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(
         pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(blocks), dtype="<i4"))
     )
+
+
+def as_key(docs: DataFrame) -> DataFrame:
+    """``text``, and all columns of ``docs`` in ``doc_id``: what keeps a row whole through an operator."""
+    return docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc_id"), "text")
+
+
+def keyed(rows: DataFrame, columns: str) -> StructType:
+    """Schema of results beside the ``doc_id`` of ``rows``."""
+    own = StructType().add("doc_id", rows.schema["doc_id"].dataType)
+    return StructType([*own, *StructType.fromDDL(columns)])

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginscope.llm.arrow import id_lists, map_batches
+from marginscope.llm.arrow import id_lists, keyed, map_batches
 from marginscope.llm.tokens import SPLIT_PATTERN, rank_encoding
 
 
@@ -51,7 +51,6 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     Null ``token_ids`` decode to no bytes.
     """
-    key_type = encoded.schema["doc_id"].dataType.simpleString()
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
         to_bytes = rank_encoding(ranks_path).decode_bytes
@@ -64,7 +63,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return map_batches(
         encoded.select("doc_id", "token_ids"),
         decode,
-        f"doc_id {key_type}, token_ids array<int>, decoded binary",
+        keyed(encoded, "token_ids array<int>, decoded binary"),
     )
 
 
@@ -79,8 +78,7 @@ def _encode(texts: DataFrame, key: str, ranks_path: str) -> DataFrame:
             [batch.column("doc_id"), id_lists(ids)], ["doc_id", "token_ids"]
         )
 
-    key_type = rows.schema["doc_id"].dataType.simpleString()
-    return map_batches(rows, encode, f"doc_id {key_type}, token_ids array<int>")
+    return map_batches(rows, encode, keyed(rows, "token_ids array<int>"))
 
 
 def _stitched_pieces(long: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:

@@ -15,6 +15,7 @@ by matrix products of blocks.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,9 @@ from marginscope.session import materialize
 
 BLOCK_ROWS = 4096
 MOST_PIVOTS = 1024
-FIRST_RADIUS = 1.0
 LEVELS = 4
+# Runs with no more pairs than this are compared at once.
+DENSE_PAIRS = 1 << 20
 # Node pairs whose distances are held in memory together.
 SLAB_ROWS = 512
 PAIRS_AT_ONCE = 1_000_000
@@ -111,7 +113,7 @@ def _links(usable: DataFrame, threshold: float) -> DataFrame:
     slices = spark.createDataFrame(
         [(b["length"], b["cell"], int(b["slices"])) for b in balls], "length int, cell int, slices int"
     )
-    blocks = (
+    rows = (
         placed.join(F.broadcast(slices), ["length", "cell"])
         .withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int"))
         .groupBy("length", "cell", "slice")
@@ -120,27 +122,36 @@ def _links(usable: DataFrame, threshold: float) -> DataFrame:
             "length", "cell", "slice", "rows.vec_id", F.flatten("rows.embedding").alias("vectors")
         )
     )
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                ids, vectors = (row.column(name)[0].values.to_numpy() for name in ("vec_id", "vectors"))
+                vectors = _unit(vectors.reshape(len(ids), -1))
+                # Wider nodes than the threshold's distance rule out little without structure.
+                tree = pickle.dumps(CoverTree(ids, vectors, _distance(threshold)))
+                yield pa.RecordBatch.from_arrays(
+                    [*row.columns[:3], pa.array([tree], pa.binary())], [*row.schema.names[:3], "tree"]
+                )
+
+    blocks = materialize(rows.mapInArrow(plant, "length int, cell int, slice int, tree binary"))
     meeting = spark.createDataFrame(pairs, "length int, cell int, slice int, cell_b int, slice_b int")
     compared = (
         meeting.join(blocks, ["length", "cell", "slice"])
         .join(
-            blocks.toDF("length", "cell_b", "slice_b", "vec_id_b", "vectors_b"),
+            blocks.toDF("length", "cell_b", "slice_b", "tree_b"),
             ["length", "cell_b", "slice_b"],
         )
         .repartition("cell", "slice", "cell_b", "slice_b")
-        .select("length", "vec_id", "vectors", "vec_id_b", "vectors_b")
+        .select("tree", "tree_b")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                length = batch.column("length")[i].as_py()
-                ids, vectors, ids_b, vectors_b = (
-                    column[i].values.to_numpy() for column in batch.columns[1:]
-                )
-                found = _block_links(
-                    ids, vectors.reshape(-1, length), ids_b, vectors_b.reshape(-1, length), threshold
-                )
+            for pair in zip(*batch.columns, strict=True):
+                a, b = (pickle.loads(tree.as_buffer()) for tree in pair)
+                found = _block_links(a, b, threshold)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b", "n"])
 
     return compared.mapInArrow(compare, "a long, b long, n long")
@@ -165,22 +176,26 @@ class CoverTree:
     """Nested levels over unit vectors; a node is a run of vectors around the first of them.
 
     ``levels[k]`` holds the runs' starts, with the end of the last, at radius
-    ``FIRST_RADIUS / 2 ** k``; every run of a level lies inside one of the level
-    above.  ``radii[k]`` are the true covering radii.
+    ``radius / 2 ** k``; every run of a level lies inside one of the level above.
+    ``radii[k]`` are the true covering radii.
     """
 
-    def __init__(self, vectors: np.ndarray):
-        order = [np.arange(len(vectors))]
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, radius: float):
         near = vectors @ vectors.T
+        # Vectors with no other one within the first radius are nodes of their own on all levels.
+        crowded = (near >= 1 - radius**2 / 2 - ROUNDING).sum(1) > 1
+        order, alone = [np.flatnonzero(crowded)], np.flatnonzero(~crowded)
         self.levels, self.radii = [], []
         for level in range(LEVELS):
-            least = 1 - (FIRST_RADIUS / 2**level) ** 2 / 2
+            least = 1 - (radius / 2**level) ** 2 / 2
             order = [node for parent in order for node in _split(parent, near, least)]
-            self.levels.append(np.cumsum([0, *map(len, order)]))
+            sizes = np.array([*map(len, order), *np.ones(len(alone), int)], int)
+            self.levels.append(np.concatenate([[0], np.cumsum(sizes)]))
             farthest = np.array([near[node[0], node].min() for node in order])
-            self.radii.append(_distance(farthest))
-        self.order = np.concatenate(order)
-        self.vectors = vectors[self.order]
+            self.radii.append(np.concatenate([_distance(farthest), np.zeros(len(alone))]))
+        places = np.concatenate([*order, alone])
+        self.ids = ids[places]
+        self.vectors = vectors[places]
 
     def children(self, start: int, end: int, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts, ends and radii of the nodes of ``level`` inside a run."""
@@ -206,7 +221,7 @@ def near_pairs(
     level: int = 0,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions in both trees, within two runs, of the pairs with a cosine of ``threshold``."""
-    if level == LEVELS:
+    if level == LEVELS or level and (run_a[1] - run_a[0]) * (run_b[1] - run_b[0]) <= DENSE_PAIRS:
         near = a.vectors[slice(*run_a)] @ b.vectors[slice(*run_b)].T >= threshold
         i, j = np.nonzero(near)
         yield i + run_a[0], j + run_b[0]
@@ -216,7 +231,9 @@ def near_pairs(
     for k in range(0, len(starts), SLAB_ROWS):
         part = slice(k, k + SLAB_ROWS)
         near = a.vectors[starts[part]] @ b.vectors[starts_b].T
-        bound = radii[part, None] + radii_b[None, :] + _distance(threshold)
+        bound = radii_b[None, :] + _distance(threshold)
+        if radii[part].any():
+            bound = bound + radii[part, None]
         i, j = np.nonzero(near >= 1 - bound**2 / 2 - ROUNDING)
         cosine = near[i, j]
         i += k
@@ -230,14 +247,12 @@ def near_pairs(
 
 
 def _block_links(
-    ids: np.ndarray, vectors: np.ndarray, ids_b: np.ndarray, vectors_b: np.ndarray, threshold: float
+    a: CoverTree, b: CoverTree, threshold: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every vector with links between two blocks: its id, one it is connected to, their number."""
-    same = np.array_equal(ids, ids_b)
-    a = CoverTree(_unit(vectors))
-    b = a if same else CoverTree(_unit(vectors_b))
-    every = np.concatenate([ids[a.order], ids_b[b.order][: 0 if same else None]])
-    shift = 0 if same else len(ids)
+    same = np.array_equal(a.ids, b.ids)
+    every = a.ids if same else np.concatenate([a.ids, b.ids])
+    shift = 0 if same else len(a.ids)
     counts, roots = np.zeros(len(every), np.int64), np.arange(len(every))
 
     def count(found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -253,7 +268,7 @@ def _block_links(
         )
 
     found, size = [], 0
-    for pairs in near_pairs(a, b, threshold, (0, len(ids)), (0, len(ids_b))):
+    for pairs in near_pairs(a, b, threshold, (0, len(a.ids)), (0, len(b.ids))):
         found.append(pairs)
         size += len(pairs[0])
         if size > PAIRS_AT_ONCE:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.llm.arrow import map_batches
+from marginscope.llm.arrow import keyed, map_batches
 
 BUCKETS = 4096
 DIMENSIONS = 16
@@ -143,12 +143,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [model.predict(text) for text in batch.column("text").to_pylist()]
         names, scores = [lang for lang, _ in found], [score for _, score in found]
-        rejected = [lang == UNKNOWN or score < model.least for lang, score in found]
+        rejected = [score == 0 or score < model.least for _, score in found]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
              pa.array(rejected, pa.bool_())],
             ["doc_id", "lang_pred", "score", "rejected"],
         )
 
-    key_type = rows.schema["doc_id"].dataType.simpleString()
-    return map_batches(rows, run, f"doc_id {key_type}, lang_pred string, score double, rejected boolean")
+    return map_batches(rows, run, keyed(rows, "lang_pred string, score double, rejected boolean"))

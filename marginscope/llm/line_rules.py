@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marginscope.llm.arrow import map_batches
+from marginscope.llm.arrow import keyed, map_batches
 from marginscope.llm.words import repeated_words, split_words, word_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -94,8 +94,7 @@ def clean_documents(
             [batch.column("doc_id"), *map(pa.array, found, types)], ["doc_id", *names]
         )
 
-    key_type = rows.schema["doc_id"].dataType.simpleString()
-    return map_batches(rows, judge, f"doc_id {key_type}, {SCHEMA}")
+    return map_batches(rows, judge, keyed(rows, SCHEMA))
 
 
 def line_passes(line: str) -> bool:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginscope.llm.arrow import map_batches
+from marginscope.llm.arrow import keyed, map_batches
 from marginscope.llm.tokens import word_encoder
 
 # Lengths above this share of a sequence are large: at most seven fit in one.
@@ -47,7 +47,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048,
     unsigned 32-bit integers.  Other columns of ``docs`` are ignored.
     """
     rows = docs.select("doc_id", "text")
-    key_type = rows.schema["doc_id"].dataType.simpleString()
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -71,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048,
         )
 
     return map_batches(
-        rows, cut, f"doc_id {key_type}, piece int, start long, length long, tokens binary"
+        rows, cut, keyed(rows, "piece int, start long, length long, tokens binary")
     )
 
 

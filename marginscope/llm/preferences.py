@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.llm.arrow import map_batches
+from marginscope.llm.arrow import keyed, map_batches
 from marginscope.llm.words import repeated_words, split_words, word_hashes
 
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -56,8 +56,7 @@ def with_features(docs: DataFrame) -> DataFrame:
             [batch.column("doc_id"), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "features"]
         )
 
-    key_type = rows.schema["doc_id"].dataType.simpleString()
-    return map_batches(rows, run, f"doc_id {key_type}, features array<double>")
+    return map_batches(rows, run, keyed(rows, "features array<double>"))
 
 
 @dataclass(frozen=True)
@@ -112,5 +111,4 @@ def score(featured: DataFrame, model: QualityModel, *, at_cut: float = 0.3) -> D
         scores = 1 / (1 + np.exp(-np.clip(features @ model.weights + shift, -30, 30)))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
-    key_type = rows.schema["doc_id"].dataType.simpleString()
-    return map_batches(rows, run, f"doc_id {key_type}, score double")
+    return map_batches(rows, run, keyed(rows, "score double"))

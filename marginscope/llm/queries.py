@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,33 +16,17 @@ from marginscope.llm import (
     simhash,
     token_files,
 )
+from marginscope.llm.storage import new_folder, stored, table
 from marginscope.llm.tokens import RANKS_FILE, TOKENIZER_FILE, tokenizer_path
-from marginscope.session import output_root
 
 # Documents that score less are taken for bad ones.
 QUALITY_CUT = 0.3
 
 
-def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
-
-
-def _new_folder(spark: SparkSession, name: str) -> str:
-    """A new folder on the storage that all executors share."""
-    return posixpath.join(output_root(spark), f"{name}-{uuid.uuid4().hex}")
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once, for steps that read it several times."""
-    folder = _new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def document_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     ranks = tokenizer_path(RANKS_FILE)
-    encoded = byte_pairs.encode_documents(_table(spark, sf_dir, "documents"), ranks)
+    encoded = byte_pairs.encode_documents(table(spark, sf_dir, "documents"), ranks)
     return byte_pairs.decode_documents(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -56,9 +37,9 @@ def document_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document as read back from token files: its place, size and checksum."""
-    folder = _new_folder(spark, "token-files")
+    folder = new_folder(spark, "token-files")
     token_files.write_token_files(
-        _table(spark, sf_dir, "documents"), folder, tokenizer_path(TOKENIZER_FILE)
+        table(spark, sf_dir, "documents"), folder, tokenizer_path(TOKENIZER_FILE)
     )
     return token_files.read_token_files(spark, folder).select(
         "doc_id",
@@ -70,9 +51,9 @@ def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document piece in training sequences of 2048 tokens."""
-    pieces = packing.token_pieces(_table(spark, sf_dir, "documents"), tokenizer_path(TOKENIZER_FILE))
+    pieces = packing.token_pieces(table(spark, sf_dir, "documents"), tokenizer_path(TOKENIZER_FILE))
     sized = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
-    return packing.pack(_stored(sized, "token-pieces"))
+    return packing.pack(stored(sized, "token-pieces"))
 
 
 def _held_out() -> Column:
@@ -82,13 +63,13 @@ def _held_out() -> Column:
 
 def cleaned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts, and whether the line rules keep it."""
-    return line_rules.clean_documents(_table(spark, sf_dir, "documents")).drop("clean_text")
+    return line_rules.clean_documents(table(spark, sf_dir, "documents")).drop("clean_text")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality, scored by a model fitted on labels of four fifths of them."""
-    featured = _stored(preferences.with_features(_table(spark, sf_dir, "documents")), "features")
-    labels = _table(spark, sf_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    featured = stored(preferences.with_features(table(spark, sf_dir, "documents")), "features")
+    labels = table(spark, sf_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
     model = preferences.train(featured.where(~_held_out()).join(labels, "doc_id"))
     return preferences.score(featured, model, at_cut=QUALITY_CUT).select(
         "doc_id",
@@ -100,7 +81,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, predicted by a model fitted on four fifths of them."""
-    docs = _table(spark, sf_dir, "documents")
+    docs = table(spark, sf_dir, "documents")
     model = language.train(docs.where(~_held_out()))
     return language.identify(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected"
@@ -109,8 +90,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near-duplicates."""
-    prints = simhash.fingerprints(_table(spark, sf_dir, "documents"), shingle_words=3)
-    grouped = simhash.near_duplicates(_stored(prints, "fingerprints"), radius=2)
+    prints = simhash.fingerprints(table(spark, sf_dir, "documents"), shingle_words=3)
+    grouped = simhash.near_duplicates(stored(prints, "fingerprints"), radius=2)
     return grouped.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -118,14 +99,16 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector's number of near vectors, its group, and whether it stands for the group."""
-    return embeddings.near_vectors(_table(spark, sf_dir, "embeddings"), threshold=0.9).withColumn(
+    return embeddings.near_vectors(table(spark, sf_dir, "embeddings"), threshold=0.9).withColumn(
         "kept", F.col("vec_id") == F.col("component_id")
     )
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's words that no earlier document has in the same sequence of 13."""
-    cleaned = repeated_spans.remove_repeated_spans(_table(spark, sf_dir, "documents"), _stored)
+    cleaned = repeated_spans.remove_repeated_spans(
+        table(spark, sf_dir, "documents").select("doc_id", "text"), stored
+    )
     # The words again, whatever white space the text had between them.
     words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

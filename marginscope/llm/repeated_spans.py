@@ -22,12 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marginscope.llm.arrow import small_batches
+from marginscope.llm.arrow import SLICE_ROWS, small_batches
 from marginscope.llm.words import covered, split_words, window_hashes, word_hashes
 
 BLOCK_BYTES = 4 << 20
-BLOCK_DOCUMENTS = 30_000
+# At most 2 ** 16 documents, so that two bytes number them.
+BLOCK_BATCHES = 2**16 // SLICE_ROWS
 # Hashes that one task compares.
 PART_WINDOWS = 2_000_000
 
@@ -37,7 +39,9 @@ _NO_ID = np.iinfo(np.int64).max
 def remove_repeated_spans(
     docs: DataFrame, store: Callable[[DataFrame, str], DataFrame], *, window_words: int = 13
 ) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` for every row of ``docs``.
+    """``row``, ``n_words``, ``n_removed`` and ``kept_text`` for every row of ``docs``.
+
+    ``row`` holds the other columns as they were.
 
     A word is removed if it lies in a window of ``window_words`` words that also
     starts in a document with a smaller ``doc_id``.  Windows are judged on the
@@ -47,9 +51,11 @@ def remove_repeated_spans(
 
     ``doc_id`` is an integer.  Rows with equal ids don't remove each other's
     words; rows without an id keep all words, and cause no removal.  A null text
-    has no words.  Other columns are ignored.
+    has no words.
     """
-    blocks = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_gather, BLOCKS), "blocks")
+    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.struct(*others).alias("row"))
+    blocks = store(rows.mapInArrow(_gather, BLOCKS), "blocks")
     windows = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
     leading_bits = max(1, int(np.ceil(np.log2(windows / PART_WINDOWS + 1))))
 
@@ -87,11 +93,12 @@ def remove_repeated_spans(
         blocks.select("block", "content")
         .join(answers, "block", "left")
         .select("content", "answers")
-        .mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")
+        .mapInArrow(remove, StructType([rows.schema["row"], *StructType.fromDDL(CHANGES)]))
     )
 
 
 BLOCKS = "block string, n_words long, content binary"
+CHANGES = "n_words long, n_removed long, kept_text string"
 
 
 @dataclass
@@ -100,11 +107,12 @@ class Block:
 
     ids: np.ndarray
     texts: list[str]
+    rows: pa.ChunkedArray
 
     def pack(self) -> bytes:
         import zstandard
 
-        table = pa.table({"id": self.ids, "text": pa.array(self.texts, pa.string())})
+        table = pa.table({"id": self.ids, "text": pa.array(self.texts, pa.string()), "row": self.rows})
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, table.schema) as writer:
             writer.write_table(table)
@@ -115,7 +123,7 @@ class Block:
         import zstandard
 
         table = pa.ipc.open_stream(zstandard.decompress(content)).read_all()
-        return cls(table["id"].to_numpy(), table["text"].to_pylist())
+        return cls(table["id"].to_numpy(), table["text"].to_pylist(), table["row"])
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
         """Hashes of all windows, where each document's start, and the documents' words."""
@@ -156,22 +164,23 @@ class Block:
                 removed.append(0)
                 kept.append(text)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([None if i == _NO_ID else i for i in self.ids.tolist()], pa.int64()),
-             pa.array([len(own) for own in words], pa.int64()),
+            [self.rows.combine_chunks(), pa.array([len(own) for own in words], pa.int64()),
              pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-            ["doc_id", "n_words", "n_removed", "kept_text"],
+            ["row", "n_words", "n_removed", "kept_text"],
         )
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of documents as stored blocks."""
-    rows: list[tuple[int, str]] = []
+    waiting: list[pa.RecordBatch] = []
     size = 0
 
     def block() -> pa.RecordBatch:
-        rows.sort()
-        texts = [text for _, text in rows]
-        content = Block(np.array([i for i, _ in rows], np.int64), texts).pack()
+        table = pa.Table.from_batches(waiting)
+        ids = table["id"].fill_null(_NO_ID).to_numpy()
+        order = np.argsort(ids, kind="stable")
+        texts = table["text"].fill_null("").take(order).to_pylist()
+        content = Block(ids[order], texts, table["row"].take(order)).pack()
         n_words = sum(text.count(" ") + text.count("\n") + 1 for text in texts)
         return pa.RecordBatch.from_arrays(
             [pa.array([uuid.uuid4().hex]), pa.array([n_words]), pa.array([content])],
@@ -179,13 +188,12 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     for batch in small_batches(batches):
-        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            rows.append((_NO_ID if doc_id is None else doc_id, text or ""))
-            size += len(rows[-1][1])
-            if size >= BLOCK_BYTES or len(rows) == BLOCK_DOCUMENTS:
-                yield block()
-                rows, size = [], 0
-    if rows:
+        waiting.append(batch)
+        size += batch.column("text").nbytes
+        if size >= BLOCK_BYTES or len(waiting) == BLOCK_BATCHES:
+            yield block()
+            waiting, size = [], 0
+    if waiting:
         yield block()
 
 

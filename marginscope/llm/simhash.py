@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.llm.arrow import map_batches
+from marginscope.llm.arrow import keyed, map_batches
 from marginscope.llm.components import connected_components, local_roots
 
 HASH_SEED = 42
@@ -70,8 +70,7 @@ def fingerprints(docs: DataFrame, *, shingle_words: int = 3) -> DataFrame:
             ["doc_id", "fingerprint"],
         )
 
-    key_type = rows.schema["doc_id"].dataType.simpleString()
-    return map_batches(rows, run, f"doc_id {key_type}, fingerprint long")
+    return map_batches(rows, run, keyed(rows, "fingerprint long"))
 
 
 def near_duplicates(prints: DataFrame, *, radius: int = 2) -> DataFrame:
@@ -156,6 +155,8 @@ def _tile_links(
     left: np.ndarray, left_ids: np.ndarray, right: np.ndarray, right_ids: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """A spanning forest of the near pairs between two tiles."""
+    # Of signed numbers, the bits of the absolute value would be counted.
+    left, right = left.view(np.uint64), right.view(np.uint64)
     size = len(left) + len(right)
     roots = np.arange(size)
     for start in range(0, len(left), BLOCK_ROWS):
