@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginscope.session import broadcast_max_rows, materialize
 from marginscope.sources.schema import SCHEMAS, TABLE_NAMES
-from marginscope.sources.versions import exists, hadoop_fs, latest_version
+from marginscope.sources.versions import hadoop_fs, latest_version
 
 
 def table_path(root: str, name: str) -> str:
@@ -133,16 +133,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def load_tables(spark: SparkSession, root: str) -> Tables:
-    """Open the dataset in folder ``root``: one Parquet table per name.
+def dataset_root(spark: SparkSession, root: str) -> str:
+    """The folder that holds the tables of the dataset in ``root``.
 
-    A folder that holds published versions instead of tables resolves to its
-    newest committed version, so a publish in progress is never read.
+    Once a dataset was published into ``root``, that is its newest committed
+    version, also where plain tables lie beside it; a publish in progress is
+    never read.
     """
-    if not exists(spark, table_path(root, "customer_orders")):
-        version = latest_version(spark, root)
-        if version is not None:
-            root = version
+    return latest_version(spark, root) or root
+
+
+def load_tables(spark: SparkSession, root: str) -> Tables:
+    """Open the dataset in folder ``root``: one Parquet table per name."""
+    root = dataset_root(spark, root)
     return Tables(
         spark, **{name: read_table(spark, root, name) for name in TABLE_NAMES}, root=root
     )

@@ -42,6 +42,10 @@ def test_publish_writes_only_clean_data(spark, tmp_path):
     loaded = load_tables(spark, target)
     assert loaded.customer_orders.count() == clean.customer_orders.count()
 
+    # Plain tables beside the published ones are no longer what readers get.
+    clean.customer_orders.limit(1).write.parquet(f"{target}/customer_orders.parquet")
+    assert load_tables(spark, target).customer_orders.count() == clean.customer_orders.count()
+
     broken = load_tables(spark, data_dir("odd"))
     before = latest_version(spark, target)
     report = _rows(storage.publish_dataset(broken, target))
