@@ -52,15 +52,21 @@ def _warehouse(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, as the cluster names it.
 
-    Uses the session's ``spark.checkpoint.dir``.  Only when that is unset does
-    it fall back to a folder inside the warehouse, which is shared storage as
-    well; it never picks a machine-local temporary folder.
+    That is ``spark.checkpoint.dir``, or else the folder given to
+    ``setCheckpointDir``.  Where neither is set, a local session uses a folder
+    in its warehouse, and any other stops: its executors would write to disks
+    that the others cannot read.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder that the driver and all executors share"
+            )
         root = posixpath.join(_warehouse(spark), "_checkpoints")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
