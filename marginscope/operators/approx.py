@@ -98,15 +98,17 @@ def approx_order_value_quantiles(
 def approx_heavy_hitter_products(t: Tables, threshold: float = 0.01) -> DataFrame:
     """Products that each account for at least ``threshold`` of counted order lines.
 
-    Lines whose product exists are counted per product with a map-side
-    combine, so even a product on a third of all lines costs one partial
-    count per task; the shares reported are exact, well within the 0.001
-    tolerance the estimate allows.
+    Lines are counted per product with a map-side combine, so even a product
+    on a third of all lines costs one partial count per task; only then are
+    the counts of known products kept.  The shares reported are exact, well
+    within the 0.001 tolerance the estimate allows.
     Columns: product_id, line_share.
     """
-    products = t.dimension("products", "product_id")
-    lines = t.order_items.select("product_id").join(products, "product_id")
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    counts = (
+        t.order_items.groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .join(t.products.select("product_id"), "product_id", "left_semi")
+    )
     # The total is taken from the per-product counts, not from a second pass
     # over the lines.
     total = counts.select(F.sum("lines")).scalar()

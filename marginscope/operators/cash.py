@@ -19,8 +19,9 @@ def product_refund_exposure(t: Tables) -> DataFrame:
     """Refunds spread over the products of each refunded order, by line value.
 
     An order's refunds (non-null amounts summed) are shared among its
-    products in proportion to their value on the order; orders whose counted
-    lines are worth nothing are left out of the sharing.  Per product with a
+    products in proportion to their value on the order, or evenly where the
+    order's counted lines are worth nothing or of unknown value.  So all refunds
+    of orders with counted lines are allocated.  Per product with a
     counted line: revenue, refunded_orders (orders with a refund that contain
     it), allocated_refunds and refund_share = allocated_refunds / revenue.
 
@@ -37,22 +38,18 @@ def product_refund_exposure(t: Tables) -> DataFrame:
         .agg(F.sum("value_cents").alias("value_cents"))
     )
     order_value = per_order_product.groupBy("order_id").agg(
-        F.sum("value_cents").alias("order_cents")
+        F.coalesce(F.sum("value_cents"), F.lit(0)).alias("order_cents"),
+        F.count(F.lit(1)).alias("products"),
     )
+    share = F.when(
+        F.col("order_cents") != 0,
+        F.coalesce("value_cents", F.lit(0)).cast("double") / F.col("order_cents").cast("double"),
+    ).otherwise(1 / F.col("products"))
     refunds = refunds_by_order(t).select("order_id", "total_returns")
     allocated = (
         per_order_product.join(refunds, "order_id")
         .join(order_value, "order_id")
-        .filter(F.col("order_cents") != 0)
-        .select(
-            "product_id",
-            "order_id",
-            (
-                as_double("total_returns")
-                * F.col("value_cents").cast("double")
-                / F.col("order_cents").cast("double")
-            ).alias("allocated"),
-        )
+        .select("product_id", (as_double("total_returns") * share).alias("allocated"))
     )
     exposure = allocated.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("refunded_orders"),
@@ -119,8 +116,8 @@ def days_sales_outstanding(t: Tables, trailing_months: int = 3) -> DataFrame:
     trailing_revenue: net revenue of orders in the last ``trailing_months``
     months up to this one.  dso_days = receivables / trailing_revenue x the
     days in those months.  Orders without a date or a known net revenue are
-    left out.  Every table here has one row per month, so the running sums
-    run over a bounded table.
+    left out.  Months without any order or payment have a row too.  Every table
+    here has one row per month, so the running sums run over a bounded table.
 
     Columns: month, net_revenue, receivables, trailing_revenue, dso_days.
     """
@@ -139,7 +136,11 @@ def days_sales_outstanding(t: Tables, trailing_months: int = 3) -> DataFrame:
         )
         .agg(F.sum("amount_paid").alias("paid"))
     )
-    months = revenue.join(paid, "month", "full").select(
+    active = revenue.select("month").union(paid.select("month"))
+    every = active.agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
+    )
+    months = every.join(revenue, "month", "left").join(paid, "month", "left").select(
         "month",
         F.coalesce("net_revenue", F.lit(0)).alias("net_revenue"),
         F.coalesce("paid", F.lit(0)).alias("paid"),

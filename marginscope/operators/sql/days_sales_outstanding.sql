@@ -14,10 +14,12 @@ paid AS (SELECT greatest(CAST(date_trunc('month', d.order_date) AS DATE),
                 SUM(p.amount_paid) AS paid
          FROM payments p JOIN dated d ON d.order_id = p.order_id
          WHERE p.payment_date IS NOT NULL GROUP BY 1),
+active AS (SELECT month FROM rev UNION SELECT month FROM paid),
+every AS (SELECT CAST(unnest(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH)) AS DATE) AS month
+          FROM active),
 months AS (
-    SELECT COALESCE(r.month, p.month) AS month, COALESCE(r.net_revenue, 0) AS net_revenue,
-           COALESCE(p.paid, 0) AS paid
-    FROM rev r FULL JOIN paid p ON p.month = r.month),
+    SELECT e.month, COALESCE(r.net_revenue, 0) AS net_revenue, COALESCE(p.paid, 0) AS paid
+    FROM every e LEFT JOIN rev r ON r.month = e.month LEFT JOIN paid p ON p.month = e.month),
 calc AS (
     SELECT month, net_revenue,
            SUM(net_revenue) OVER (ORDER BY month) - SUM(paid) OVER (ORDER BY month) AS receivables,

@@ -5,13 +5,14 @@ WITH op AS (
     JOIN products p ON p.product_id = i.product_id
     JOIN customer_orders o ON o.order_id = i.order_id
     GROUP BY 1, 2),
-ov AS (SELECT order_id, SUM(v) AS total FROM op GROUP BY 1),
+ov AS (SELECT order_id, COALESCE(SUM(v), 0) AS total, COUNT(*) AS products FROM op GROUP BY 1),
 rf AS (SELECT order_id, COALESCE(SUM(return_amount), 0) AS r FROM refunds GROUP BY 1),
 alloc AS (
     SELECT op.product_id, COUNT(*) AS refunded_orders,
-           SUM(CAST(rf.r AS DOUBLE) * CAST(op.v AS DOUBLE) / CAST(ov.total AS DOUBLE)) AS allocated_refunds
+           SUM(CAST(rf.r AS DOUBLE) * CASE WHEN ov.total <> 0
+               THEN CAST(COALESCE(op.v, 0) AS DOUBLE) / CAST(ov.total AS DOUBLE)
+               ELSE 1.0 / ov.products END) AS allocated_refunds
     FROM op JOIN rf ON rf.order_id = op.order_id JOIN ov ON ov.order_id = op.order_id
-    WHERE ov.total <> 0
     GROUP BY 1),
 rev AS (SELECT product_id, SUM(v) AS revenue FROM op GROUP BY 1)
 SELECT rev.product_id, p.product_name, rev.revenue,

@@ -270,21 +270,20 @@ def top_products_per_region(t: Tables, k: int = 3) -> DataFrame:
     """The ``k`` best-selling products by revenue in each region, ties kept.
 
     product_rank = 1 + products in the region with strictly greater revenue.
-    Lines meet their order once (one shuffle on order_id) and are reduced to
-    one row per (customer, product) before the region is attached; Spark then limits each region's candidates to the top ``k``
-    within every partition before the final shuffle (window group limit), so
-    no task holds all of a region's products.
+    Order headers get their region first, so lines are shuffled once, on
+    order_id, and summed per region and product right after.  Spark limits each
+    region's candidates to the top ``k`` within every partition before the last
+    shuffle (window group limit), so no task holds all of a region's products.
     Columns: region_id, product_id, revenue, product_rank.
     """
-    orders = t.customer_orders.select("order_id", "customer_id")
-    per_customer_product = (
-        priced_lines(t)
-        .join(orders, "order_id")
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("value_cents").alias("value_cents"))
+    orders = (
+        t.customer_orders.select("order_id", "customer_id")
+        .join(customer_regions(t), "customer_id", "left")
+        .select("order_id", "region_id")
     )
     per_region_product = (
-        per_customer_product.join(customer_regions(t), "customer_id", "left")
+        priced_lines(t)
+        .join(orders, "order_id")
         .groupBy("region_id", "product_id")
         .agg(cents_total("value_cents").alias("revenue"))
         .filter(F.col("revenue").isNotNull())
