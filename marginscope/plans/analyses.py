@@ -14,6 +14,7 @@ from marginscope.operators import (
     concentration,
     customers,
     orders,
+    outlook,
     quality,
     reports,
     risk,
@@ -283,3 +284,18 @@ def customer_payment_reliability(spark: SparkSession, path: str) -> DataFrame:
 
 def days_sales_outstanding(spark: SparkSession, path: str) -> DataFrame:
     return cash.days_sales_outstanding(load_tables(spark, path))
+
+
+# Outlook
+
+
+def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
+    return outlook.customer_lifetime_value(load_tables(spark, path))
+
+
+def discount_elasticity(spark: SparkSession, path: str) -> DataFrame:
+    return outlook.discount_elasticity(load_tables(spark, path))
+
+
+def customer_margin_erosion(spark: SparkSession, path: str) -> DataFrame:
+    return outlook.customer_margin_erosion(load_tables(spark, path))

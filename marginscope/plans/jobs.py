@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginscope.functions.money import cents_total
-from marginscope.operators import customers, models, orders, quality, reports, risk
+from marginscope.operators import customers, models, orders, outlook, quality, reports, risk
 from marginscope.operators.lines import line_totals_by_order, order_totals
 from marginscope.session import materialize, output_root
 from marginscope.sources import storage, synthetic
@@ -146,6 +146,15 @@ def write_analysis_report(t: Tables, out: str, n: int = 20) -> DataFrame:
     )
 
 
+def store_expected_credit_loss(t: Tables, out: str, as_of: str = "2024-12-31") -> DataFrame:
+    """Write the loss rate of each age bucket; return each customer's expected loss."""
+    run = Run(t.spark, out)
+    balances = run.put("open_balances", outlook.open_balances(t, as_of))
+    rates = run.put("loss_rates", outlook.loss_rates(balances))
+    run.commit()
+    return outlook.expected_credit_loss(balances, rates)
+
+
 # Runnable forms: (spark, dataset folder) -> DataFrame
 
 
@@ -161,6 +170,12 @@ def customer_360(spark: SparkSession, path: str) -> DataFrame:
     return store_customer_360(load_tables(spark, path), job_folder(spark, "customer_360", path))
 
 
+def expected_credit_loss(spark: SparkSession, path: str) -> DataFrame:
+    return store_expected_credit_loss(
+        load_tables(spark, path), job_folder(spark, "expected_credit_loss", path)
+    )
+
+
 def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
     return refresh_dashboard(load_tables(spark, path), job_folder(spark, "dashboard_refresh", path))
 
