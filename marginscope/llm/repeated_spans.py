@@ -31,7 +31,7 @@ BLOCK_BYTES = 4 << 20
 # At most 2 ** 16 documents, so that two bytes number them.
 BLOCK_BATCHES = 2**16 // SLICE_ROWS
 # Hashes that one task compares.
-PART_WINDOWS = 2_000_000
+PART_WINDOWS = 1_000_000
 
 _NO_ID = np.iinfo(np.int64).max
 
@@ -69,7 +69,8 @@ def remove_repeated_spans(
                 part = slice(cuts[i], cuts[i + 1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i], pa.int64()), pa.array([name]), pa.array([ids]),
-                     pa.array([hashes[part].tobytes()]), pa.array([owners[part].tobytes()])],
+                     pa.array([_packed(np.diff(hashes[part], prepend=np.uint64(0)))]),
+                     pa.array([_packed(owners[part])])],
                     ["part", "block", "ids", "hashes", "owners"],
                 )
 
@@ -214,12 +215,27 @@ def _cuts(hashes: np.ndarray, leading_bits: int) -> np.ndarray:
     return np.append(np.searchsorted(hashes, firsts), len(hashes))
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their bytes of equal weight together, of which the leading ones compress well."""
+    import zstandard
+
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    import zstandard
+
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _answer(part: pa.Table) -> pa.Table:
     """For each block's entries, one bit each: whether another block has an earlier document."""
     owners, hashes = [], []
     for ids, own, found in zip(*(part[c].to_pylist() for c in ("ids", "owners", "hashes")), strict=True):
-        owners.append(np.frombuffer(ids, np.int64)[np.frombuffer(own, np.uint16)])
-        hashes.append(np.frombuffer(found, np.uint64))
+        owners.append(np.frombuffer(ids, np.int64)[_unpacked(own, np.uint16)])
+        hashes.append(np.cumsum(_unpacked(found, np.uint64)))
     cuts = np.cumsum([0, *map(len, hashes)])
     every, owner = np.concatenate(hashes), np.concatenate(owners)
     order = np.argsort(every)
