@@ -17,8 +17,8 @@ SPLIT_PATTERN = (
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Distinct words whose ids one Python worker remembers (about 200 MB).
-REMEMBERED_WORDS = 1_000_000
+# Distinct words whose ids one Python worker remembers (about 80 MB).
+REMEMBERED_WORDS = 400_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
