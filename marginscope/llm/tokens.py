@@ -17,8 +17,9 @@ SPLIT_PATTERN = (
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Distinct words whose ids one Python worker remembers (about 80 MB).
-REMEMBERED_WORDS = 400_000
+# Distinct words after which a worker begins to forget those it hasn't seen
+# since.  It holds up to twice as many (about 120 MB).
+REMEMBERED_WORDS = 300_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -60,13 +61,17 @@ class WordEncoder:
         others = (byte for byte in range(256) if byte not in plain)
         self._shown = {byte: 0x100 + i for i, byte in enumerate(others)}
         self._known: dict[str, bytes | bool] = {}
+        self._older: dict[str, bytes | bool] = {}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, word: str) -> bytes | bool:
         """Remember a word's ids, or False if it holds white space beyond one leading space."""
-        if word == "\n":
+        found = self._older.get(word)
+        if found is not None:
+            pass
+        elif word == "\n":
             found = self._whole(word)
         elif word[1:].split() != [word[1:]] and word.split() != [word]:
             found = False
@@ -95,7 +100,7 @@ class WordEncoder:
                 for word, part in zip(words, parts, strict=True)
             ]
             if len(self._known) > REMEMBERED_WORDS:
-                self._known = {}
+                self._known, self._older = {}, self._known
         return self._whole(text) if False in parts else b"".join(parts)
 
 
