@@ -1,4 +1,4 @@
-"""Linking the tool calls of conversations with their results.
+"""Conversations in order, with their tool calls linked to the results.
 
 Calls and results are joined by conversation and identifier, so a very long
 conversation spreads over all tasks.  A call may follow another one, whose
@@ -17,6 +17,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginscope.llm.arrow import small_batches
 from marginscope.session import materialize
@@ -41,7 +42,13 @@ def link_tool_calls(
     schemas: dict[str, dict],
     store: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
-    """One row per tool call: ``conv_id``, ``call_id``, ``step``, ``name``, ``linked``, ``problems``, ``record``.
+    """Every message in order, each followed by a row for every tool call in it.
+
+    The columns are ``conv_id``, ``turn``, ``place``, ``role``, ``call_id``, ``step``,
+    ``name``, ``linked``, ``problems`` and ``record``.  Rows are sorted by the first
+    three; ``place`` is 0 for the message itself, which has no ``call_id``, and counts
+    its calls from 1.  A result that no call asked for has a row like a call's after
+    its message, with the problem ``result: no call``.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns
     are ignored.  An assistant's text may be JSON with ``tool_calls``, each with
@@ -52,17 +59,21 @@ def link_tool_calls(
     ``schemas`` gives the JSON schema of each tool's arguments, and ``problems``
     lists where a call departs from it.  ``linked`` tells whether there is a
     result.  ``record`` is canonical JSON: sorted keys, no spaces.  Of calls, and
-    of results, that share an identifier in a conversation the earliest counts.
+    of results, that share an identifier in a conversation the earliest counts;
+    the others have only their message's row.
     ``step`` is null for calls that wait for each other in a circle; a call that
     follows an unknown one waits for none.
     """
-    said = messages.where("conv_id is not null").select("conv_id", "turn", "role", "text")
+    messages = messages.select("conv_id", "turn", "role", "text")
+    said = messages.where("conv_id is not null")
     calls = (
         said.where("role = 'assistant'")
-        .select("conv_id", "turn", F.explode(F.from_json("text", CALLS)["tool_calls"]).alias("call"))
+        .select(
+            "conv_id", "turn", F.posexplode(F.from_json("text", CALLS)["tool_calls"]).alias("place", "call")
+        )
         .where("call.id is not null")
         .groupBy("conv_id", F.col("call.id").alias("call_id"))
-        .agg(F.min(F.struct("turn", "call.name", "call.follows", "call.arguments")).alias("call"))
+        .agg(F.min(F.struct("turn", "place", "call.name", "call.follows", "call.arguments")).alias("call"))
     )
     results = (
         said.where("role = 'tool'")
@@ -72,36 +83,51 @@ def link_tool_calls(
         .agg(F.min(F.struct("turn", "result.content")).alias("result"))
     )
     key = ["conv_id", "call_id"]
-    linked = store(calls.join(results, key, "left"), "tool-calls")
-    steps = _steps(linked.select(*key, F.col("call.follows").alias("follows")))
-    rows = linked.join(steps, key).select(
-        *key, "step", "call.name", F.col("result").isNotNull().alias("linked"),
-        "call.arguments", "result.content",
+    linked = store(calls.join(results, key, "full"), "tool-calls")
+    asked = F.col("call").isNotNull()
+    steps = _steps(linked.where(asked).select(*key, F.col("call.follows").alias("follows")))
+    links = linked.join(steps, key, "left").select(
+        "conv_id",
+        F.when(asked, F.col("call.turn")).otherwise(F.col("result.turn")).alias("turn"),
+        (F.coalesce("call.place", F.lit(0)) + 1).alias("place"),
+        F.when(asked, "assistant").otherwise("tool").alias("role"),
+        "call_id",
+        "step",
+        "call.name",
+        (asked & F.col("result").isNotNull()).alias("linked"),
+        F.col("call.arguments").alias("text"),
+        "result.content",
     )
+    rows = messages.withColumn("place", F.lit(0)).unionByName(links, allowMissingColumns=True)
+    rows = rows.select(links.columns).orderBy("conv_id", "turn", "place")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             problems, records = [], []
             for row in batch.to_pylist():
-                arguments, found = _checked(row["name"], row["arguments"], schemas)
+                found, record = _formatted(row, schemas)
                 problems.append(found)
-                records.append(
-                    canonical_json(
-                        {"id": row["call_id"], "name": row["name"], "arguments": arguments,
-                         "result": row["content"]}
-                    )
-                )
+                records.append(canonical_json(record))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(problems, pa.list_(pa.string())), pa.array(records)],
-                [*batch.schema.names[:5], "problems", "record"],
+                [*batch.columns[:8], pa.array(problems, pa.list_(pa.string())), pa.array(records, pa.string())],
+                [*batch.schema.names[:8], "problems", "record"],
             )
 
-    key_type = rows.schema["conv_id"].dataType.simpleString()
-    return rows.mapInArrow(
-        write,
-        f"conv_id {key_type}, call_id string, step long, name string, linked boolean, "
-        "problems array<string>, record string",
-    )
+    own = StructType.fromDDL("problems array<string>, record string")
+    return rows.mapInArrow(write, StructType([*rows.schema.fields[:8], *own]))
+
+
+def _formatted(row: dict[str, Any], schemas: dict[str, dict]) -> tuple[list[str], dict[str, Any]]:
+    """What is wrong with a message, a call or a result without one, and its record."""
+    if row["call_id"] is None:
+        return [], {"role": row["role"], "text": row["text"]}
+    if row["role"] == "tool":
+        arguments, problems = None, ["result: no call"]
+    else:
+        arguments, problems = _checked(row["name"], row["text"], schemas)
+    return problems, {
+        "id": row["call_id"], "name": row["name"], "arguments": arguments, "result": row["content"]
+    }
 
 
 def _steps(calls: DataFrame) -> DataFrame:

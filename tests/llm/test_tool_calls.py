@@ -30,7 +30,7 @@ def result(conv: int, turn: int, own: str, content: str) -> tuple:
 
 def linked(spark, messages: list[tuple]) -> dict[tuple, dict]:
     table = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string, step string")
-    rows = link_tool_calls(table, SCHEMAS, stored).collect()
+    rows = link_tool_calls(table, SCHEMAS, stored).where("call_id is not null").collect()
     found = {(r["conv_id"], r["call_id"]): r.asDict() for r in rows}
     assert len(found) == len(rows)
     return found
@@ -49,7 +49,7 @@ def test_links_order_and_problems(spark):
     ])
     assert {key: row["step"] for key, row in found.items()} == {
         (1, "a"): 0, (1, "b"): 1, (1, "c"): 2, (1, "d"): 0,
-        (2, "x"): None, (2, "y"): None, (2, "z"): None, (2, "n"): 0,
+        (2, "x"): None, (2, "y"): None, (2, "z"): None, (2, "n"): 0, (2, "a"): None,
     }
     assert found[1, "a"]["record"] == (
         '{"arguments":{"query":"a"},"id":"a","name":"search","result":"first"}'
@@ -61,6 +61,29 @@ def test_links_order_and_problems(spark):
     assert found[2, "n"]["problems"] == ["name: unknown tool"]
 
 
+def test_every_message_is_returned_in_order(spark):
+    # A made-up conversation; no call asked for the result "lost".
+    messages = [
+        result(1, 4, "lost", "nobody asked"), result(1, 3, "a", "found"), call(1, 2, "a"),
+        (1, 1, "user", "Please search.", "x"), (1, 0, "system", "Be brief.", "x"),
+        (1, 5, "assistant", "Done.", "x"), (None, 0, "user", "no conversation", "x"),
+    ]
+    table = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string, step string")
+    rows = link_tool_calls(table, SCHEMAS, stored).collect()
+    assert [(r["turn"], r["place"], r["role"], r["call_id"], r["linked"], r["problems"]) for r in rows] == [
+        (0, 0, "user", None, None, []),
+        (0, 0, "system", None, None, []), (1, 0, "user", None, None, []),
+        (2, 0, "assistant", None, None, []), (2, 1, "assistant", "a", True, []),
+        (3, 0, "tool", None, None, []),
+        (4, 0, "tool", None, None, []), (4, 1, "tool", "lost", False, ["result: no call"]),
+        (5, 0, "assistant", None, None, []),
+    ]
+    assert rows[1]["record"] == '{"role":"system","text":"Be brief."}'
+    assert rows[7]["record"] == '{"arguments":null,"id":"lost","name":null,"result":"nobody asked"}'
+    texts = {(conv, turn): text for conv, turn, _, text, _ in messages}
+    assert {(r["conv_id"], r["turn"]): json.loads(r["record"])["text"] for r in rows if r["place"] == 0} == texts
+
+
 def test_a_long_chain_is_ordered(spark):
     found = linked(spark, [call(1, i, f"c{i}", follows=f"c{i - 1}") for i in range(100)])
     assert [found[1, f"c{i}"]["step"] for i in range(100)] == list(range(100))
