@@ -1,11 +1,11 @@
 """Conversations in order, with their tool calls linked to the results.
 
-Calls and results are joined by conversation and identifier, so a very long
-conversation spreads over all tasks.  A call may follow another one, whose
-result it uses; a call's step is the number of calls it has to wait for in a
-row, which orders each conversation so that every call comes after the one it
-follows.  Steps are found by doubling: each round joins a call with the call
-that its known chain ends at, so a chain of n calls takes log2(n) rounds.
+Calls and results are joined by conversation and identifier, so the texts of a
+very long conversation spread over all tasks.  A call may follow others, whose
+results it uses; its step is the length of the longest row of calls it has to wait
+for, which orders each conversation so that every call comes after all that it
+follows.  For that, only the identifiers of a conversation's calls come together in
+one task, and each is looked at once.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginscope.llm.arrow import small_batches
-from marginscope.session import materialize
 
 CALLS = "tool_calls array<struct<id string, name string, follows string, arguments string>>"
 RESULT = "tool_call_id string, content string"
@@ -52,8 +51,8 @@ def link_tool_calls(
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns
     are ignored.  An assistant's text may be JSON with ``tool_calls``, each with
-    an ``id``, a ``name``, ``arguments`` and perhaps the id that it ``follows``; a
-    tool's text is JSON with a ``tool_call_id`` and ``content``.  Other texts,
+    an ``id``, a ``name``, ``arguments`` and perhaps the id, or a list of the ids,
+    that it ``follows``; a tool's text is JSON with a ``tool_call_id`` and ``content``.  Other texts,
     null ones, and rows without a ``conv_id`` hold no calls.
 
     ``schemas`` gives the JSON schema of each tool's arguments, and ``problems``
@@ -61,8 +60,8 @@ def link_tool_calls(
     result.  ``record`` is canonical JSON: sorted keys, no spaces.  Of calls, and
     of results, that share an identifier in a conversation the earliest counts;
     the others have only their message's row.
-    ``step`` is null for calls that wait for each other in a circle; a call that
-    follows an unknown one waits for none.
+    ``step`` is null for calls that wait for each other in a circle, and for those
+    after them; a call does not wait for unknown ones.
     """
     messages = messages.select("conv_id", "turn", "role", "text")
     said = messages.where("conv_id is not null")
@@ -131,35 +130,40 @@ def _formatted(row: dict[str, Any], schemas: dict[str, dict]) -> tuple[list[str]
 
 
 def _steps(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id``, ``step`` from the call that each one follows, if any."""
-    known = calls.select("conv_id", F.col("call_id").alias("follows"), F.lit(1).alias("waits"))
-    chains = materialize(
-        calls.join(known, ["conv_id", "follows"], "left").select(
-            "conv_id",
-            "call_id",
-            F.when(F.col("waits") == 1, F.col("follows")).alias("until"),
-            F.coalesce("waits", F.lit(0)).cast("long").alias("step"),
+    """``conv_id``, ``call_id``, ``step`` from the calls that each one follows, if any."""
+    # A list arrives as its JSON text, a single identifier as it is.
+    several = F.when(F.col("follows").startswith("["), F.from_json("follows", "array<string>"))
+    edges = calls.select("conv_id", "call_id", F.coalesce(several, F.array("follows")).alias("follows"))
+
+    def order(conversation: pa.Table) -> pa.Table:
+        ids = conversation.column("call_id").to_pylist()
+        steps = longest_waits(dict(zip(ids, conversation.column("follows").to_pylist(), strict=True)))
+        return conversation.select(["conv_id", "call_id"]).append_column(
+            "step", pa.array([steps.get(own) for own in ids], pa.int64())
         )
-    )
-    # A chain without a circle ends within this many doublings.
-    for _ in range(chains.count().bit_length()):
-        if chains.where("until is not null").isEmpty():
-            break
-        further = chains.select(
-            "conv_id",
-            F.col("call_id").alias("until"),
-            F.col("until").alias("next_until"),
-            F.col("step").alias("next_step"),
-        )
-        chains = materialize(
-            chains.join(further, ["conv_id", "until"], "left").select(
-                "conv_id",
-                "call_id",
-                F.col("next_until").alias("until"),
-                (F.col("step") + F.coalesce("next_step", F.lit(0))).alias("step"),
-            )
-        )
-    return chains.select("conv_id", "call_id", F.expr("if(until is null, step, null)").alias("step"))
+
+    own = StructType.fromDDL("step long")
+    return edges.groupBy("conv_id").applyInArrow(order, StructType([*edges.schema.fields[:2], *own]))
+
+
+def longest_waits(follows: dict[str, list[str | None]]) -> dict[str, int]:
+    """How many calls each one has to wait for in a row; those that wait for a circle are left out."""
+    before = {own: {other for other in others if other in follows} for own, others in follows.items()}
+    after: dict[str, list[str]] = {}
+    for own, others in before.items():
+        for other in others:
+            after.setdefault(other, []).append(own)
+    left = {own: len(others) for own, others in before.items()}
+    ready = [own for own, count in left.items() if not count]
+    steps = dict.fromkeys(ready, 0)
+    # The list grows while it is read: a call is ready once all that it follows have their steps.
+    for own in ready:
+        for later in after.get(own, ()):
+            left[later] -= 1
+            if not left[later]:
+                steps[later] = 1 + max(steps[other] for other in before[later])
+                ready.append(later)
+    return steps
 
 
 def canonical_json(value: Any) -> str:

@@ -17,7 +17,7 @@ SCHEMAS = {
 }
 
 
-def call(conv: int, turn: int, own: str, follows: str | None = None, arguments=None, name="search") -> tuple:
+def call(conv: int, turn: int, own: str, follows=None, arguments=None, name="search") -> tuple:
     """A made-up assistant turn with one tool call."""
     item = {"id": own, "name": name, "follows": follows, "arguments": arguments or {"query": own}}
     return conv, turn, "assistant", json.dumps({"tool_calls": [item]}), "x"
@@ -89,6 +89,19 @@ def test_a_long_chain_is_ordered(spark):
     assert [found[1, f"c{i}"]["step"] for i in range(100)] == list(range(100))
 
 
+def test_a_call_comes_after_all_that_it_follows(spark):
+    found = linked(spark, [
+        call(1, 0, "end", follows=["a", "c", "nowhere"]), call(1, 1, "a"), call(1, 2, "b", follows=["a"]),
+        call(1, 3, "c", follows=["b", "a", "b"]), call(1, 4, "d", follows=[]),
+        call(1, 5, "[e", follows="d"), call(1, 6, "f", follows="[e"),
+        call(2, 0, "x", follows=["x"]), call(2, 1, "y", follows=["x", "z"]), call(2, 2, "z"),
+    ])
+    assert {key: row["step"] for key, row in found.items()} == {
+        (1, "a"): 0, (1, "b"): 1, (1, "c"): 2, (1, "end"): 3, (1, "d"): 0, (1, "[e"): 1, (1, "f"): 2,
+        (2, "x"): None, (2, "y"): None, (2, "z"): 0,
+    }
+
+
 def test_no_calls(spark):
     assert linked(spark, []) == {}
 
