@@ -13,9 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marginscope.llm.arrow import keyed, map_batches
+from marginscope.llm.samples import distinct_sample
 
 BUCKETS = 4096
 DIMENSIONS = 16
@@ -58,7 +58,7 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, *, most_rows: int = 4000, seed: int = 7) -> LanguageModel:
-    """Fit a model on about ``most_rows`` rows of ``text`` and ``lang``, evenly drawn.
+    """Fit a model on at most ``most_rows`` different rows of ``text`` and ``lang``, evenly drawn.
 
     Rows without a language or without letters are left out.  The texts are
     counted on the executors, so the driver gets one small row for each.  A
@@ -67,18 +67,19 @@ def train(labelled: DataFrame, *, most_rows: int = 4000, seed: int = 7) -> Langu
     predictions, and never one that is likelier right than wrong.
     """
     labelled = labelled.where("lang is not null").select("text", "lang")
-    share = min(1.0, most_rows / max(1, labelled.count()))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = [triple_counts(text) for text in batch.column("text").to_pylist()]
         shares = [None if c is None else (c / c.sum()).astype("<f4").tobytes() for c in counts]
         return pa.RecordBatch.from_arrays(
-            [batch.column("lang"), pa.array(shares, pa.binary())], ["lang", "shares"]
+            [batch.column("draw"), batch.column("lang"), pa.array(shares, pa.binary())],
+            ["draw", "lang", "shares"],
         )
 
-    rows = map_batches(labelled.where(drawn), count, "lang string, shares binary")
-    sample = sorted((r["lang"], bytes(r["shares"])) for r in rows.where("shares is not null").collect())
+    drawn = distinct_sample(labelled, most_rows)
+    rows = map_batches(drawn, count, "draw double, lang string, shares binary").where("shares is not null")
+    first = sorted(rows.collect(), key=lambda r: r["draw"])[:most_rows]
+    sample = sorted((r["lang"], bytes(r["shares"])) for r in first)
     if not sample:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1), 0.0)
     languages = sorted({lang for lang, _ in sample})

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marginscope.llm.arrow import keyed, map_batches
+from marginscope.llm.samples import distinct_sample
 from marginscope.llm.words import repeated_words, split_words, word_hashes
 
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -70,7 +70,7 @@ class QualityModel:
 def train(
     labelled: DataFrame, *, most_rows: int = 20_000, pairs: int = 400_000, seed: int = 7
 ) -> QualityModel:
-    """Fit a model on about ``most_rows`` rows of ``features`` and ``good``, evenly drawn.
+    """Fit a model on at most ``most_rows`` different rows of ``features`` and ``good``, evenly drawn.
 
     Rows without a label are left out.  Pairs of a good and a bad document are
     drawn at random from the sample.  The cut is the quantile of the sample's
@@ -78,9 +78,9 @@ def train(
     documents score alike.
     """
     labelled = labelled.where("good is not null and features is not null")
-    share = min(1.0, most_rows / max(1, labelled.count()))
-    drawn = F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-    rows = sorted((r["good"], r["features"]) for r in labelled.where(drawn).collect())
+    drawn = distinct_sample(labelled.select("features", "good"), most_rows).collect()
+    first = sorted(drawn, key=lambda r: r["draw"])[:most_rows]
+    rows = sorted((r["good"], r["features"]) for r in first)
     good = np.array([label for label, _ in rows], dtype=bool)
     if good.all() or not good.any():
         return QualityModel(np.zeros(len(text_features(None))), 0.0)

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from marginscope.llm import language, line_rules, preferences
+from marginscope.llm.samples import distinct_sample
 from tests.llm.corpus import documents, frame, prose, words
 
 
@@ -82,6 +83,21 @@ def test_languages_of_unseen_texts(spark):
     assert [(found[i]["lang_pred"], found[i]["rejected"]) for i, _ in odd] == [("und", True)] * 4
 
 
+def test_copies_of_a_text_do_not_crowd_out_the_others(spark):
+    seen = [(lang, spoken(lang, i)) for lang in SYLLABLES for i in range(60)] + [("aa", spoken("aa", 0))] * 9000
+    model = language.train(spark.createDataFrame(seen, "lang string, text string"), most_rows=60)
+    right = [model.predict(spoken(lang, 1000 + i))[0] == lang for lang in SYLLABLES for i in range(20)]
+    assert sum(right) >= 0.9 * len(right)
+
+
+def test_a_sample_has_different_rows_and_a_bound(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id) as n", "'x' as text")
+    for most in (100, 1000):
+        drawn = [r["n"] for r in distinct_sample(rows, most).collect()]
+        assert most <= len(drawn) == len(set(drawn)) <= 1.5 * most
+    assert distinct_sample(rows, 20_000).count() == 10_001
+
+
 def test_without_languages_only_texts_without_letters_are_rejected(spark):
     model = language.train(spark.createDataFrame([], "lang string, text string"))
     found = language.identify(frame(spark, [(1, "words"), (2, "1 2")]), model).orderBy("doc_id").collect()
@@ -105,6 +121,17 @@ def test_quality_of_unseen_texts(spark):
     assert 0 <= found[1000] == found[1001] <= 1
 
 
+def test_copies_of_a_document_do_not_crowd_out_the_others(spark):
+    rows = [(prose(i, 60).upper() if i % 2 else prose(i, 60), i % 2 == 0) for i in range(200)]
+    labelled = [(preferences.text_features(text).tolist(), good) for text, good in rows]
+    copies = spark.createDataFrame(labelled[:1], "features array<double>, good boolean").crossJoin(spark.range(20_000))
+    table = spark.createDataFrame(labelled, "features array<double>, good boolean").union(copies.drop("id"))
+    model = preferences.train(table, most_rows=100)
+    scores = [preferences.text_features(prose(i, 60)) @ model.weights for i in range(300, 320)]
+    loud = [preferences.text_features(prose(i, 60).upper()) @ model.weights for i in range(300, 320)]
+    assert min(scores) > max(loud)
+
+
 def test_quality_without_both_labels_is_the_same_for_all(spark):
     featured = preferences.with_features(frame(spark, [(1, "a b"), (2, None)]))
     for label in (True, None):
