@@ -9,6 +9,7 @@ the softmax, a trained model is one small table of scores per triple.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -57,11 +58,13 @@ class LanguageModel:
         return self.languages[best], float(chances[best])
 
 
-def train(labelled: DataFrame, *, most_rows: int = 4000, seed: int = 7) -> LanguageModel:
-    """Fit a model on at most ``most_rows`` different rows of ``text`` and ``lang``, evenly drawn.
+def train(labelled: DataFrame, *, most_rows: int = 2000, seed: int = 7) -> LanguageModel:
+    """Fit a model on at most ``most_rows`` different texts of each language, evenly drawn.
 
+    ``labelled`` has ``text`` and ``lang``.  A rare language is learned from all
+    its texts, however many others there are.
     Rows without a language or without letters are left out.  The texts are
-    counted on the executors, so the driver gets one small row for each.  A
+    counted on the executors, so the driver gets a few kilobytes for each.  A
     fifth of the sample sets the temperature of the probabilities, and the
     threshold below which a prediction is rejected: one in a thousand right
     predictions, and never one that is likelier right than wrong.
@@ -70,27 +73,29 @@ def train(labelled: DataFrame, *, most_rows: int = 4000, seed: int = 7) -> Langu
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = [triple_counts(text) for text in batch.column("text").to_pylist()]
-        shares = [None if c is None else (c / c.sum()).astype("<f4").tobytes() for c in counts]
+        buckets = [None if c is None else np.flatnonzero(c).astype("<u2").tobytes() for c in counts]
+        shares = [None if c is None else (c[c > 0] / c.sum()).astype("<f4").tobytes() for c in counts]
         return pa.RecordBatch.from_arrays(
-            [batch.column("draw"), batch.column("lang"), pa.array(shares, pa.binary())],
-            ["draw", "lang", "shares"],
+            [batch.column("lang"), batch.column("draw"), *(pa.array(x, pa.binary()) for x in (buckets, shares))],
+            ["lang", "draw", "buckets", "shares"],
         )
 
-    drawn = distinct_sample(labelled, most_rows)
-    rows = map_batches(drawn, count, "draw double, lang string, shares binary").where("shares is not null")
-    first = sorted(rows.collect(), key=lambda r: r["draw"])[:most_rows]
-    sample = sorted((r["lang"], bytes(r["shares"])) for r in first)
+    drawn = distinct_sample(labelled, most_rows, per="lang")
+    rows = map_batches(drawn, count, "lang string, draw double, buckets binary, shares binary")
+    found = sorted(rows.where("shares is not null").collect(), key=lambda r: (r["lang"], r["draw"]))
+    sample = [r for _, own in groupby(found, key=lambda r: r["lang"]) for r in islice(own, most_rows)]
     if not sample:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1), 0.0)
-    languages = sorted({lang for lang, _ in sample})
-    x = np.frombuffer(b"".join(shares for _, shares in sample), dtype="<f4").reshape(-1, BUCKETS)
-    y = np.array([languages.index(lang) for lang, _ in sample])
+    languages = sorted({r["lang"] for r in sample})
+    x = [(np.frombuffer(r["buckets"], "<u2"), np.frombuffer(r["shares"], "<f4")) for r in sample]
+    y = np.array([languages.index(r["lang"]) for r in sample])
     order = np.random.default_rng(seed).permutation(len(y))
     held, used = order[: len(y) // 5], order[len(y) // 5 :]
     scores, bias = _descend(x, y, used, len(languages), seed)
     if not len(held):
         held = used
-    logits, truth = x[held] @ scores + bias, y[held]
+    parts = np.array_split(held, len(held) // 256 + 1)
+    logits, truth = np.concatenate([_dense(x, part) @ scores for part in parts]) + bias, y[held]
     heat = min(
         np.geomspace(0.25, 8, 41),
         key=lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), truth] + 1e-12).mean(),
@@ -101,12 +106,20 @@ def train(labelled: DataFrame, *, most_rows: int = 4000, seed: int = 7) -> Langu
     return LanguageModel(languages, scores / heat, bias / heat, least)
 
 
+def _dense(x: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray) -> np.ndarray:
+    """Some texts' shares of all buckets, of which ``x`` has only those that occur."""
+    shares = np.zeros((len(rows), BUCKETS), np.float32)
+    for own, row in zip(shares, rows, strict=True):
+        own[x[row][0]] = x[row][1]
+    return shares
+
+
 def _descend(
-    x: np.ndarray, y: np.ndarray, rows: np.ndarray, classes: int, seed: int
+    x: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, rows: np.ndarray, classes: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Embeddings times softmax weights, and the softmax bias, after gradient descent."""
     random = np.random.default_rng(seed)
-    embeddings = random.normal(0, 0.1, (x.shape[1], DIMENSIONS)).astype(np.float32)
+    embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = random.normal(0, 0.1, (DIMENSIONS, classes)).astype(np.float32)
     bias = np.zeros(classes, np.float32)
     epochs, size = max(30, 60_000 // max(1, len(rows))), 64
@@ -114,12 +127,13 @@ def _descend(
         rate = 1 - epoch / epochs
         for start in range(0, len(rows), size):
             batch = random.choice(rows, min(size, len(rows)), replace=False) if start else rows[:size]
-            hidden = x[batch] @ embeddings
+            shares = _dense(x, batch)
+            hidden = shares @ embeddings
             wrong = _softmax(hidden @ weights + bias)
             wrong[np.arange(len(batch)), y[batch]] -= 1
             wrong /= len(batch)
             # Shares of triples are small numbers, so their embeddings take larger steps.
-            step = x[batch].T @ (wrong @ weights.T)
+            step = shares.T @ (wrong @ weights.T)
             weights -= rate * 0.5 * hidden.T @ wrong
             bias -= rate * 0.1 * wrong.sum(0)
             embeddings -= rate * 100 * step

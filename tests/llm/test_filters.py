@@ -90,6 +90,13 @@ def test_copies_of_a_text_do_not_crowd_out_the_others(spark):
     assert sum(right) >= 0.9 * len(right)
 
 
+def test_a_rare_language_is_learned(spark):
+    sizes = {"aa": 4000, "bb": 4000, "cc": 40}
+    seen = [(lang, spoken(lang, i)) for lang, size in sizes.items() for i in range(size)]
+    model = language.train(spark.createDataFrame(seen, "lang string, text string"), most_rows=60)
+    assert sum(model.predict(spoken("cc", 5000 + i))[0] == "cc" for i in range(20)) >= 18
+
+
 def test_a_sample_has_different_rows_and_a_bound(spark):
     rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id) as n", "'x' as text")
     for most in (100, 1000):
