@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from marginscope.llm.arrow import keyed, map_batches
@@ -21,7 +22,12 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 # Prose ends a sentence, or a part of one, within so many words.
 SENTENCE_WORDS = 25
-SENTENCE_ENDS = ".!?…:;\"'”’»)]。！？"
+# Whatever ends a sentence in any script, Tibetan included, and what may stand after it.
+SENTENCE_ENDS = frozenset(
+    regex.findall(r"\p{Sentence_Terminal}", "".join(map(chr, range(0x20000)))) + list("།༎༏༐༑༔…:;\"'”’»)]」』）")
+)
+# Scripts that end sentences with a space or a new line.
+UNMARKED = regex.compile(r"[\p{Thai}\p{Lao}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Viet}]")
 
 # Words that separate the entries of a menu rather than say something.
 SEPARATORS = frozenset("| » « > < › ‹ · • / \\ - – —".split())
@@ -103,7 +109,9 @@ def line_passes(line: str) -> bool:
     if not words:
         return True
     if not any(word[-1] in SENTENCE_ENDS for word in words[-SENTENCE_WORDS:]):
-        return False
+        # Elsewhere in such a script, the other rules decide.
+        if 2 * len(UNMARKED.findall(line)) <= sum(map(len, words)):
+            return False
     if sum(word in SEPARATORS for word in words) > SEPARATOR_SHARE * len(words):
         return False
     if len(_NOISE.findall(line)) > NOISY_SHARE * len(words):

@@ -44,6 +44,14 @@ def test_counts_of_line_rules(spark):
         ("so so so so so so good.", False),
         ("© 2020 Example. All rights reserved.", False),
         ("Er sagte: „Das ist gut.“ Und ging.", True),
+        ("यह एक साफ़ वाक्य है।", True),
+        ("यह एक साफ़ वाक्य", False),
+        ("یہ ایک جملہ ہے۔", True),
+        ("ይህ ዓረፍተ ነገር ነው።", True),
+        ("他说：「你好。」", True),
+        ("བོད་ཡིག་ནི་སྐད་ཡིག་ཡིན།", True),
+        ("นี่คือประโยคที่สมบูรณ์ และนี่คืออีกประโยค", True),
+        ("Thai food and the word ไทย in a menu", False),
     ],
 )
 def test_line_rules(line, passes):
