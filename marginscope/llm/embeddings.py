@@ -102,12 +102,10 @@ def _links(usable: DataFrame, threshold: float) -> DataFrame:
         .collect()
     )
     pairs = [
-        (int(a["length"]), int(a["cell"]), i, int(b["cell"]), j)
+        (int(a["length"]), int(a["cell"]), int(a["slices"]), int(b["cell"]), int(b["slices"]))
         for a in balls
         for b in balls
         if a["length"] == b["length"] and a["cell"] <= b["cell"] and _may_meet(a, b, centres, threshold)
-        for i in range(a["slices"])
-        for j in range(i if a["cell"] == b["cell"] else 0, b["slices"])
     ]
     spark = usable.sparkSession
     slices = spark.createDataFrame(
@@ -136,7 +134,13 @@ def _links(usable: DataFrame, threshold: float) -> DataFrame:
                 )
 
     blocks = materialize(rows.mapInArrow(plant, "length int, cell int, slice int, tree binary"))
-    meeting = spark.createDataFrame(pairs, "length int, cell int, slice int, cell_b int, slice_b int")
+    # The driver pairs cells; their slices, which grow with the vectors, are paired on the executors.
+    meeting = (
+        spark.createDataFrame(pairs, "length int, cell int, slices int, cell_b int, slices_b int")
+        .withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)")))
+        .withColumn("slice_b", F.explode(F.expr("sequence(if(cell = cell_b, slice, 0), slices_b - 1)")))
+        .drop("slices", "slices_b")
+    )
     compared = (
         meeting.join(blocks, ["length", "cell", "slice"])
         .join(

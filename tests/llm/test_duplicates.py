@@ -80,6 +80,22 @@ def test_near_vectors(spark, monkeypatch):
     assert {i: r["component_id"] for i, r in found.items()} == roots([i for i, _ in rows], links)
 
 
+def test_the_driver_lists_cells_not_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(embeddings, "MOST_PIVOTS", 1)
+    angles = np.arange(320) * 2 * np.pi / 320
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    listed, create = [], type(spark).createDataFrame
+    monkeypatch.setattr(
+        type(spark), "createDataFrame", lambda own, data, *more: listed.append(len(data)) or create(own, data, *more)
+    )
+    # A twentieth of a turn holds 16 steps, so each vector has 16 near ones on both sides.
+    found = embeddings.near_vectors(table, threshold=float(np.cos(2 * np.pi * 16.5 / 320))).collect()
+    assert {r["n_links"] for r in found} == {32} and {r["component_id"] for r in found} == {0}
+    assert max(listed) == 1
+
+
 def plain_removal(rows: list[tuple[int, str | None]], width: int) -> list[tuple]:
     first: dict[tuple, int] = {}
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
