@@ -10,15 +10,13 @@ ids joined in order.
 
 from __future__ import annotations
 
-from array import array
-
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.llm.arrow import id_lists, keyed, map_batches
-from marginscope.llm.tokens import SPLIT_PATTERN, rank_encoding
+from marginscope.llm.tokens import SPLIT_PATTERN, encode_text, rank_encoding
 
 
 def encode_documents(
@@ -72,8 +70,7 @@ def _encode(texts: DataFrame, key: str, ranks_path: str) -> DataFrame:
     rows = texts.select(F.expr(key).alias("doc_id"), "text")
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        to_ids = rank_encoding(ranks_path).encode_ordinary
-        ids = [array("I", to_ids(text)).tobytes() for text in batch.column("text").to_pylist()]
+        ids = [encode_text(ranks_path, text) for text in batch.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), id_lists(ids)], ["doc_id", "token_ids"]
         )

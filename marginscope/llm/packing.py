@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.llm.arrow import keyed, map_batches
-from marginscope.llm.tokens import word_encoder
+from marginscope.llm.tokens import encode_text
 
 # Lengths above this share of a sequence are large: at most seven fit in one.
 LARGE_SHARE = 8
@@ -50,10 +50,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048,
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode = word_encoder(tokenizer_path).encode
         ids, pieces, starts, lengths, tokens = [], [], [], [], []
         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            own = encode(text) + end
+            own = encode_text(tokenizer_path, text) + end
             size = len(own) // 4
             places = [0, *range(size % capacity or capacity, size, capacity), size]
             for i, (start, stop) in enumerate(zip(places, places[1:], strict=False)):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginscope.llm.arrow import small_batches
-from marginscope.llm.tokens import word_encoder
+from marginscope.llm.tokens import encode_text
 
 SKIPPABLE_MAGIC = 0x184D2A50
 SEEK_TABLE_MAGIC = 0x184D2A5E
@@ -47,7 +47,6 @@ def write_token_files(
     spark = docs.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_path).encode
         end = struct.pack("<I", end_id)
         path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.tokens.zst"
         ids, sizes = [], []
@@ -56,7 +55,7 @@ def write_token_files(
             for batch in small_batches(batches):
                 ids.extend(batch.column("doc_id").to_pylist())
                 for text in batch.column("text").to_pylist():
-                    tokens = encode(text) + end
+                    tokens = encode_text(tokenizer_path, text) + end
                     sizes.append(len(tokens) // 4)
                     yield tokens
 

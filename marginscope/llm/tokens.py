@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from array import array
 from functools import lru_cache
@@ -17,9 +18,10 @@ SPLIT_PATTERN = (
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Distinct words after which a worker begins to forget those it hasn't seen
-# since.  It holds up to twice as many (about 120 MB).
-REMEMBERED_WORDS = 300_000
+# The library's own splitter runs out of stack on white space of about a million
+# characters.  A run this many steps long shows when every such step is looked at.
+SPACE_STEP = 1_000
+LONG_SPACE = regex.compile(r"\s{100}")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,82 +31,45 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def rank_encoding(path: str):
-    """A tiktoken encoding from a rank file; one per worker and file."""
+    """A tiktoken encoding from a rank file or a tokenizers file; one per worker and file."""
     import tiktoken
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ranks = _tokenizer_ranks(path) if path.endswith(".json") else _file_ranks(path)
     return tiktoken.Encoding(
         os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
 
 
-class WordEncoder:
-    """Encodes texts with the tokenizers library's model, each distinct word once.
+def _file_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
 
-    In byte-level BPE no token crosses from a word into the white space after
-    it, so a text whose words are separated by single spaces or line ends is
-    the concatenation of its words' ids.  Texts with any other white space go
-    through the library whole.
-    """
+def _tokenizer_ranks(path: str) -> dict[bytes, int]:
+    """The ids of a tokenizers file as ranks, if it merges in the order of its ids."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    merged = [model["vocab"]["".join(pair)] for pair in pairs]
+    if merged != sorted(merged):
+        raise ValueError(f"{path} does not merge in the order of its ids")
+    # Bytes are written as printable characters: those that are printable in
+    # Latin-1 as they are, the others in order from U+0100.
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in plain]
+    meant = {chr(byte): byte for byte in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    return {bytes(meant[c] for c in token): rank for token, rank in model["vocab"].items()}
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        # The model takes bytes written as printable characters: those that are
-        # printable in Latin-1 as they are, the others in order from U+0100.
-        plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-        others = (byte for byte in range(256) if byte not in plain)
-        self._shown = {byte: 0x100 + i for i, byte in enumerate(others)}
-        self._known: dict[str, bytes | bool] = {}
-        self._older: dict[str, bytes | bool] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _learn(self, word: str) -> bytes | bool:
-        """Remember a word's ids, or False if it holds white space beyond one leading space."""
-        found = self._older.get(word)
-        if found is not None:
-            pass
-        elif word == "\n":
-            found = self._whole(word)
-        elif word[1:].split() != [word[1:]] and word.split() != [word]:
-            found = False
-        else:
-            pieces = self._split(word)
-            if len(pieces) == 1:
-                shown = word.encode().decode("latin-1").translate(self._shown)
-                found = array("I", [x.id for x in self._model.tokenize(shown)]).tobytes()
-            else:
-                found = b"".join([self._known.get(x) or self._learn(x) for x in pieces])
-        self._known[word] = found
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as unsigned 32-bit integers; a null text has none."""
-        if not text:
-            return b""
-        if "\0" in text:
-            return self._whole(text)
-        words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        parts = list(map(self._known.get, words))
-        if None in parts:
-            learn = self._learn
-            parts = [
-                learn(word) if part is None else part
-                for word, part in zip(words, parts, strict=True)
-            ]
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known, self._older = {}, self._known
-        return self._whole(text) if False in parts else b"".join(parts)
-
-
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The worker's encoder for a tokenizers file."""
-    return WordEncoder(path)
+
+def encode_text(path: str, text: str | None) -> bytes:
+    """The text's ids as unsigned 32-bit integers; a null text has none.
+
+    Special tokens in the text are ordinary text.
+    """
+    encoding = rank_encoding(path)
+    if not text:
+        return b""
+    if LONG_SPACE.search(text[::SPACE_STEP]):
+        pieces = (match.group() for match in regex.finditer(SPLIT_PATTERN, text))
+        return b"".join(array("I", encoding._encode_single_piece(piece)).tobytes() for piece in pieces)
+    return array("I", encoding.encode_ordinary(text)).tobytes()

@@ -9,7 +9,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a", "one two", "a  b", "tab\tand \n line", "\n\na b", " lead", "trail ",
-    "don't 'stop' now", "x\x1cy\xa0z", "<|endoftext|> is text", "naïve café\n日本 語。", "a\0b c",
+    "don't 'stop' now", "x\x1cy\xa0z", "<|endoftext|> is text", "a\n\tb", "\tb", "\rb", "a\n\xa0b", "naïve café\n日本 語。", "a\0b c",
     "\r\nwindows\r\n", "!!! ### $$$", "12 345 6,789", "w" * 3000, "same " * 200,
 ]
 

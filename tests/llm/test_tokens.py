@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from marginscope.llm import byte_pairs, packing, token_files
 from marginscope.llm.storage import new_folder, stored
 from marginscope.llm.tokens import (
     RANKS_FILE,
     TOKENIZER_FILE,
+    encode_text,
     rank_encoding,
     tokenizer_path,
-    word_encoder,
 )
 from tests.llm.corpus import documents, frame
 
@@ -28,14 +32,31 @@ def as_ids(tokens: bytes) -> list[int]:
     return np.frombuffer(tokens, "<u4").tolist()
 
 
-def test_words_put_together_equal_the_library():
+@pytest.fixture(scope="module")
+def library():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(TOKENIZER)
     whole.encode_special_tokens = True
-    for _, text in documents():
-        ids = whole.encode(text or "", add_special_tokens=False).ids
-        assert as_ids(word_encoder(TOKENIZER).encode(text)) == ids
+    return lambda text: whole.encode(text or "", add_special_tokens=False).ids
+
+
+def test_ids_equal_those_of_the_tokenizers_library(library):
+    for text in [*(text for _, text in documents()), " " * 1_200_000, "a" + "\n " * 90_000 + "b"]:
+        assert as_ids(encode_text(TOKENIZER, text)) == library(text)
+
+
+@given(st.text(st.sampled_from("ab1é日!'s \t\n\r\x0b\x1c\x85\xa0\u2028\u3000\0"), max_size=40) | st.text(max_size=40))
+def test_any_text_has_the_ids_of_the_tokenizers_library(library, text):
+    assert as_ids(encode_text(TOKENIZER, text)) == library(text)
+
+
+def test_a_vocabulary_with_another_order_of_merges_is_refused(tmp_path):
+    file = tmp_path / "own.json"
+    model = {"vocab": {"a": 0, "b": 1, "ab": 2, "ba": 3}, "merges": ["b a", "a b"]}
+    file.write_text(json.dumps({"model": model}))
+    with pytest.raises(ValueError):
+        encode_text(str(file), "ab")
 
 
 @pytest.mark.parametrize("chunk_chars", [60, 100_000])
