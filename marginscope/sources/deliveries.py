@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField
 
@@ -14,8 +14,6 @@ from marginscope.sources.schema import PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from marginscope.sources.tables import Tables, load_tables
 from marginscope.sources.versions import write_version
 
-MERGED = "table_name string, rows_inserted long, rows_updated long, rows_unchanged long, rows_stored long"
-
 # What an extract from a plain database calls the tables that are named otherwise here.
 EXTRACT_NAMES = {"customer_orders": "orders", "refunds": "returns"}
 DATE_FORM = r"^\d{4}-\d{2}-\d{2}$"
@@ -28,40 +26,45 @@ def merge_delivery(stored: Tables, delivery: dict[str, DataFrame], out: str) ->
     kept.  Null is a value like any other when rows are compared.  Of different
     rows delivered for one key the greatest counts, so the result doesn't depend
     on their order.  All eight tables are written into one new version under
-    ``out``, which readers see at once; what changed is counted while writing.
+    ``out``, which readers see at once.
 
     Returns one row per table: table_name, rows_inserted, rows_updated,
     rows_unchanged (distinct delivered keys) and rows_stored.
     """
-    counted = {name: Observation(f"merge {name}") for name in TABLE_NAMES}
-    merged = {
-        f"{name}.parquet": _merge(stored[name], delivery.get(name), name, counted[name])
-        for name in TABLE_NAMES
-    }
-    write_version(merged, out)
-    names = ("inserted", "updated", "unchanged", "stored")
-    rows = [(name, *(counted[name].get[count] for count in names)) for name in TABLE_NAMES]
-    return stored.spark.createDataFrame(rows, MERGED)
+    compared = {name: _compared(stored[name], delivery.get(name), name) for name in TABLE_NAMES}
+    version = write_version({f"{name}.parquet": _merged(both) for name, both in compared.items()}, out)
+    merged = load_tables(stored.spark, version)
+    return reduce(
+        DataFrame.union, [_changes(compared[name], merged[name], name) for name in TABLE_NAMES]
+    )
 
 
-def _merge(old: DataFrame, new: DataFrame | None, name: str, counts: Observation) -> DataFrame:
-    key, columns = PRIMARY_KEYS[name], SCHEMAS[name].names
-    row = F.struct(*columns)
+def _compared(old: DataFrame, new: DataFrame | None, name: str) -> DataFrame:
+    """Each key's ``old`` and ``new`` row, where there is one."""
+    key = PRIMARY_KEYS[name]
+    row = F.struct(*SCHEMAS[name].names)
     delivered = (old.limit(0) if new is None else new).groupBy(key).agg(F.max(row).alias("new"))
-    both = old.select(key, row.alias("old")).join(delivered, key, "full")
+    return old.select(key, row.alias("old")).join(delivered, key, "full")
+
+
+def _merged(compared: DataFrame) -> DataFrame:
+    return compared.select(F.coalesce("new", "old").alias("row")).select("row.*")
+
+
+def _changes(compared: DataFrame, merged: DataFrame, name: str) -> DataFrame:
+    there, same = F.col("old").isNotNull(), F.col("old").eqNullSafe(F.col("new"))
 
     def count(condition: Column) -> Column:
         return F.count(F.when(condition, True))
 
-    arrived, there = F.col("new").isNotNull(), F.col("old").isNotNull()
-    same = F.col("old").eqNullSafe(F.col("new"))
-    return both.observe(
-        counts,
-        count(arrived & ~there).alias("inserted"),
-        count(arrived & there & ~same).alias("updated"),
-        count(arrived & same).alias("unchanged"),
-        F.count(F.lit(1)).alias("stored"),
-    ).select(F.coalesce("new", "old").alias("row")).select("row.*")
+    # Only delivered keys count, so Spark need not keep the stored rows without news.
+    counts = compared.where("new is not null").agg(
+        F.lit(name).alias("table_name"),
+        count(~there).alias("rows_inserted"),
+        count(there & ~same).alias("rows_updated"),
+        count(same).alias("rows_unchanged"),
+    )
+    return counts.crossJoin(merged.agg(F.count(F.lit(1)).alias("rows_stored")))
 
 
 def import_extract(tables: dict[str, DataFrame], out: str) -> DataFrame:
@@ -87,12 +90,17 @@ def import_extract(tables: dict[str, DataFrame], out: str) -> DataFrame:
     ]
     spark = typed[TABLE_NAMES[0]].sparkSession
     version = write_version(outputs | {"rejected.parquet": reduce(DataFrame.union, rejected)}, out)
+    read = reduce(
+        DataFrame.union,
+        [rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"))
+         for name, rows in typed.items()],
+    )
     set_aside = spark.read.parquet(posixpath.join(version, "rejected.parquet")).groupBy("table_name").count()
     loaded = load_tables(spark, version)
     report = reduce(DataFrame.union, [_summary(loaded[name], name) for name in TABLE_NAMES])
     rejects = F.coalesce("count", F.lit(0))
-    return report.join(F.broadcast(set_aside), "table_name", "left").select(
-        "table_name", (F.col("rows_loaded") + rejects).alias("rows_read"), "rows_loaded",
+    return report.join(read, "table_name").join(set_aside, "table_name", "left").select(
+        "table_name", "rows_read", "rows_loaded",
         rejects.alias("rows_rejected"), "amount_total", "first_date", "last_date",
     )
 

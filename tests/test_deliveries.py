@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from marginscope.operators import models
 from marginscope.sources.deliveries import import_extract, merge_delivery
 from marginscope.sources.schema import SCHEMAS, TABLE_NAMES
 from marginscope.sources.tables import load_tables
@@ -30,6 +33,16 @@ def test_merge_inserts_replaces_and_keeps(spark, tmp_path):
     assert again["refunds"] == (0, 0, 3, 6)
 
 
+def test_models_score_after_a_merge(spark, tmp_path):
+    t = example_tables(spark)
+    merge_delivery(t, {}, str(tmp_path / "merged")).collect()
+    features = models.refund_features(t).unionByName(
+        models.refund_features(t).withColumn("label", F.lit(1.0) - F.col("label"))
+    )
+    fitted = models.refund_propensity_pipeline().fit(features)
+    assert fitted.transform(features).count() == features.count() > 0
+
+
 def test_import_types_values_and_sets_misfits_aside(spark, tmp_path):
     example = example_tables(spark)
     tables = {name: df for name, df in example.items() if name not in ("customer_orders", "refunds")}
