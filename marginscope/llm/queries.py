@@ -10,6 +10,7 @@ from marginscope.llm import (
     embeddings,
     language,
     line_rules,
+    metric_tree,
     packing,
     preferences,
     repeated_spans,
@@ -112,3 +113,16 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     # The words again, whatever white space the text had between them.
     words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
     return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def closest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the highest integer product for every fiftieth vector."""
+    vectors = table(spark, sf_dir, "embeddings").select(
+        "vec_id",
+        # Flooring would turn components that are not finite into numbers.
+        F.transform(
+            "embedding",
+            lambda x: F.when(F.abs(x) < 2.0**31, F.floor(256 * x.cast("double")).cast("double")).otherwise(x),
+        ).alias("components"),
+    )
+    return metric_tree.highest_products(vectors, vectors.where("vec_id % 50 = 0"), count=5)
