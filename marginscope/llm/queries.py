@@ -15,6 +15,7 @@ from marginscope.llm import (
     preferences,
     repeated_spans,
     simhash,
+    term_grid,
     token_files,
 )
 from marginscope.llm.storage import new_folder, stored, table
@@ -126,3 +127,10 @@ def closest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
         ).alias("components"),
     )
     return metric_tree.highest_products(vectors, vectors.where("vec_id % 50 = 0"), count=5)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item, which may have leaked from it."""
+    return term_grid.rank_documents(
+        table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), count=10
+    )
