@@ -17,6 +17,7 @@ from marginscope.llm import (
     simhash,
     term_grid,
     token_files,
+    turn_repair,
 )
 from marginscope.llm.storage import new_folder, stored, table
 from marginscope.llm.tokens import RANKS_FILE, TOKENIZER_FILE, tokenizer_path
@@ -134,3 +135,12 @@ def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return term_grid.rank_documents(
         table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), count=10
     )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each conversation's faults, its cheapest repair, and a digest of the repaired turns."""
+    repaired = turn_repair.repair_turns(turns, conversations)
+    digests = turn_repair.text_digests(repaired.turns)
+    return repaired.report.join(digests, "conv_id", "left").select(
+        *repaired.report.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    )
