@@ -14,12 +14,13 @@ documents, by 64-bit hashes, without moving one row per window:
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,22 +64,24 @@ def remove_repeated_spans(
         for name, block in _blocks(batches):
             hashes, _, owners = block.distinct_windows(window_words)
             cuts = _cuts(hashes, leading_bits)
-            parts = [i for i in range(1 << leading_bits) if cuts[i] < cuts[i + 1]]
-            ids = block.ids.tobytes()
-            for i in parts:
+            for i in range(1 << leading_bits):
                 part = slice(cuts[i], cuts[i + 1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([i], pa.int64()), pa.array([name]), pa.array([ids]),
-                     pa.array([_packed(np.diff(hashes[part], prepend=np.uint64(0)))]),
-                     pa.array([_packed(owners[part])])],
-                    ["part", "block", "ids", "hashes", "owners"],
-                )
+                if cuts[i] < cuts[i + 1]:
+                    # Only ids that own a window here: a block's parts together stay as large as its windows.
+                    own, numbers = np.unique(owners[part], return_inverse=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([i], pa.int64()), pa.array([name], pa.int64()),
+                         pa.array([_packed(np.diff(block.ids[own], prepend=0))]),
+                         pa.array([_packed(np.diff(hashes[part], prepend=np.uint64(0)))]),
+                         pa.array([_packed(numbers.astype(np.uint16))])],
+                        ["part", "block", "ids", "hashes", "owners"],
+                    )
 
     answers = (
         blocks.select("block", "content")
-        .mapInArrow(list_windows, "part long, block string, ids binary, hashes binary, owners binary")
+        .mapInArrow(list_windows, "part long, block long, ids binary, hashes binary, owners binary")
         .groupBy("part")
-        .applyInArrow(_answer, "part long, block string, earlier binary")
+        .applyInArrow(_answer, "part long, block long, earlier binary")
         .groupBy("block")
         .agg(F.array_sort(F.collect_list(F.struct("part", "earlier"))).alias("answers"))
     )
@@ -98,7 +101,7 @@ def remove_repeated_spans(
     )
 
 
-BLOCKS = "block string, n_words long, content binary"
+BLOCKS = "block long, n_words long, content binary"
 CHANGES = "n_words long, n_removed long, kept_text string"
 
 
@@ -175,6 +178,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of documents as stored blocks."""
     waiting: list[pa.RecordBatch] = []
     size = 0
+    names = count(TaskContext.get().partitionId() << 40)
 
     def block() -> pa.RecordBatch:
         table = pa.Table.from_batches(waiting)
@@ -184,7 +188,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = Block(ids[order], texts, table["row"].take(order)).pack()
         n_words = sum(text.count(" ") + text.count("\n") + 1 for text in texts)
         return pa.RecordBatch.from_arrays(
-            [pa.array([uuid.uuid4().hex]), pa.array([n_words]), pa.array([content])],
+            [pa.array([next(names)]), pa.array([n_words]), pa.array([content])],
             ["block", "n_words", "content"],
         )
 
@@ -198,7 +202,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Block]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
     for batch in batches:
         for i in range(batch.num_rows):
             yield batch.column("block")[i].as_py(), Block.unpack(batch.column("content")[i].as_py())
@@ -234,7 +238,7 @@ def _answer(part: pa.Table) -> pa.Table:
     """For each block's entries, one bit each: whether another block has an earlier document."""
     owners, hashes = [], []
     for ids, own, found in zip(*(part[c].to_pylist() for c in ("ids", "owners", "hashes")), strict=True):
-        owners.append(np.frombuffer(ids, np.int64)[_unpacked(own, np.uint16)])
+        owners.append(np.cumsum(_unpacked(ids, np.int64))[_unpacked(own, np.uint16)])
         hashes.append(np.cumsum(_unpacked(found, np.uint64)))
     cuts = np.cumsum([0, *map(len, hashes)])
     every, owner = np.concatenate(hashes), np.concatenate(owners)
