@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.functions.money import (
@@ -64,16 +64,18 @@ def customer_profit_rank(t: Tables, limit: int | None = None) -> DataFrame:
     """
     if limit is not None:
         return customer_profit_rank_top(t, limit)
-    base = _net_by_customer(t).select(
-        "customer_id",
-        "net_amount",
-        "total_cost",
-        "total_returns",
-        (F.col("net_amount") - F.col("total_cost") - F.col("total_returns")).alias("profit"),
-    )
     # The rank reads the per-customer table three times; compute it once.
-    base = materialize(base)
-    ranked = rank_by(base, "profit", "profit_rank", descending=True)
+    ranked = rank_by(materialize(_profit_by_customer(t)), "profit", "profit_rank", descending=True)
+    return _profit_columns(ranked)
+
+
+def _profit_by_customer(t: Tables) -> DataFrame:
+    return _net_by_customer(t).withColumn(
+        "profit", F.col("net_amount") - F.col("total_cost") - F.col("total_returns")
+    )
+
+
+def _profit_columns(ranked: DataFrame) -> DataFrame:
     return ranked.select(
         "customer_id",
         as_double("net_amount").alias("total_revenue"),
@@ -85,12 +87,14 @@ def customer_profit_rank(t: Tables, limit: int | None = None) -> DataFrame:
 
 
 def customer_profit_rank_top(t: Tables, n: int = 20) -> DataFrame:
-    """The ``n`` best customers by net profit rank, then customer_id (null last)."""
-    return (
-        customer_profit_rank(t)
-        .orderBy(F.col("profit_rank").asc_nulls_last(), F.col("customer_id").asc_nulls_last())
-        .limit(n)
-    )
+    """The ``n`` best customers by net profit rank, then customer_id (null last).
+
+    Whoever is ahead of one of them is among them, so only they are ranked.
+    """
+    by_profit, by_id = F.col("profit").desc_nulls_last(), F.col("customer_id").asc_nulls_last()
+    best = _profit_by_customer(t).orderBy(by_profit, by_id).limit(n)
+    ranked = best.withColumn("profit_rank", F.rank().over(Window.orderBy(by_profit)))
+    return _profit_columns(ranked).orderBy("profit_rank", by_id)
 
 
 def customer_gross_financials(t: Tables) -> DataFrame:
@@ -146,11 +150,36 @@ def revenue_pareto(t: Tables, limit: int | None = None) -> DataFrame:
 
 
 def revenue_pareto_top(t: Tables, n: int = 20) -> DataFrame:
-    """The ``n`` highest-revenue rows of :func:`revenue_pareto` (null last, then id)."""
-    return (
-        revenue_pareto(t)
-        .orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_id").asc_nulls_last())
+    """The ``n`` highest-revenue rows of :func:`revenue_pareto` (null last, then id).
+
+    Tied customers share their running total, so it is summed over the ``n``
+    highest different revenues, with all customers that have them.
+    """
+    revenue = materialize(customer_revenue(t))
+    total = revenue.select(amount_sum("revenue")).scalar()
+    highest = F.col("revenue").desc_nulls_last()
+    running = (
+        revenue.groupBy("revenue")
+        .agg(amount_sum("revenue").alias("held"))
+        .orderBy(highest)
         .limit(n)
+        .select(
+            F.col("revenue").alias("_revenue"),
+            F.sum("held").over(Window.orderBy(highest)).alias("through_revenue"),
+        )
+    )
+    order = [highest, F.col("customer_id").asc_nulls_last()]
+    best = revenue.orderBy(*order).limit(n)
+    return (
+        best.join(running, F.col("revenue").eqNullSafe(F.col("_revenue")))
+        .select(
+            "customer_id",
+            "revenue",
+            F.col("through_revenue").cast(AMOUNT).alias("cumulative_revenue"),
+            total.cast(AMOUNT).alias("total_revenue"),
+            rounded_percent_of("through_revenue", total).alias("cumulative_percentage"),
+        )
+        .orderBy(*order)
     )
 
 

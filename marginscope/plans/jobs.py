@@ -11,9 +11,11 @@ written tables back, which also cuts the lineage of what follows.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,6 +148,45 @@ def write_analysis_report(t: Tables, out: str, n: int = 20) -> DataFrame:
     )
 
 
+# The nightly run's results, and the column that holds each one's revenue.
+NIGHTLY_RESULTS = {
+    "order_true_profit": (orders.order_true_profit, "net_revenue"),
+    "customer_profit_rank": (customers.customer_profit_rank, "total_revenue"),
+    "revenue_pareto": (customers.revenue_pareto, "revenue"),
+    "customer_risk_score": (risk.customer_risk_score, "revenue"),
+    "profit_by_name": (customers.profit_by_name, "revenue"),
+    "kpi_summary": (reports.kpi_summary, "total_revenue"),
+}
+
+
+def run_nightly(t: Tables, out: str) -> DataFrame:
+    """Clean the raw tables and compute every profitability result from the clean ones.
+
+    The clean tables, the quarantined rows and all results are written into one
+    new version under ``out``, committed at the end: readers see all new results
+    or all old ones, and a run that fails changes nothing for them.  A result is
+    read by its name with :func:`latest_output`; ``superseded_versions`` lists the
+    runs that nobody needs any more.
+
+    Returns one row per result: result_name, row_count, revenue.
+    """
+    run = Run(t.spark, out)
+    storage.write_clean_tables(t, run.version)
+    clean = load_tables(t.spark, posixpath.join(run.version, "clean"))
+    clean.pin("order_totals", order_totals)
+    stored = run.put_all({name: result(clean) for name, (result, _) in NIGHTLY_RESULTS.items()})
+    run.commit()
+    counts = [
+        stored[name].agg(
+            F.lit(name).alias("result_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum(revenue).cast("double").alias("revenue"),
+        )
+        for name, (_, revenue) in NIGHTLY_RESULTS.items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
 def store_expected_credit_loss(t: Tables, out: str, as_of: str = "2024-12-31") -> DataFrame:
     """Write the loss rate of each age bucket; return each customer's expected loss."""
     run = Run(t.spark, out)
@@ -180,6 +221,10 @@ def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
     return refresh_dashboard(load_tables(spark, path), job_folder(spark, "dashboard_refresh", path))
 
 
+def nightly_profitability_run(spark: SparkSession, path: str) -> DataFrame:
+    return run_nightly(load_tables(spark, path), job_folder(spark, "nightly_profitability_run", path))
+
+
 def advanced_analysis_report(spark: SparkSession, path: str) -> DataFrame:
     return write_analysis_report(
         load_tables(spark, path), job_folder(spark, "advanced_analysis_report", path)
@@ -222,6 +267,17 @@ def refund_propensity_model(spark: SparkSession, path: str) -> DataFrame:
     return models.score_refund_propensity(model, t, features)
 
 
+def customer_lapse_model(
+    spark: SparkSession, path: str, as_of: str = "2024-10-01", horizon_days: int = 90
+) -> DataFrame:
+    """Train the lapse model on what was known by ``as_of``, save it, and score every customer."""
+    t, day = load_tables(spark, path), dt.date.fromisoformat(as_of)
+    version = new_version(job_folder(spark, "customer_lapse_model", path))
+    model = models.train_lapse_model(t, day, horizon_days, posixpath.join(version, "model"))
+    commit_version(spark, version)
+    return models.score_lapse(model, t, day)
+
+
 def customer_segments_kmeans(spark: SparkSession, path: str) -> DataFrame:
     return models.customer_segments_kmeans(load_tables(spark, path))
 

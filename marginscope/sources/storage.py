@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.operators.quality import classify_rows, key_violation_counts
-from marginscope.session import checkpoint_root
 from marginscope.sources.schema import PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from marginscope.sources.tables import Tables, table_path
 from marginscope.sources.versions import commit_version, new_version, write_version
@@ -67,59 +65,52 @@ def write_tables(t: Tables, path: str, source: str | None = None) -> DataFrame:
 def quarantine_bad_rows(t: Tables, out: str) -> DataFrame:
     """Write clean tables and a quarantine table; report what went where.
 
+    Both land in one new version under ``out``, committed when complete, so a
+    rerun replaces the earlier outputs as a whole (see :func:`write_clean_tables`).
+    """
+    version = new_version(out)
+    report = write_clean_tables(t, version)
+    commit_version(t.spark, version)
+    return report
+
+
+def write_clean_tables(t: Tables, version: str) -> DataFrame:
+    """Write what is clean in ``t`` to ``<version>/clean``, the rest to ``<version>/quarantine.parquet``.
+
     Per table, identical repeated rows collapse to one copy; remaining rows
     with a null key, a key shared by another remaining row, or a non-null
-    foreign key missing from its parent go to ``quarantine.parquet`` with the
-    table name, reason and the row as JSON.  Every other row is written to
-    ``clean/<table>.parquet`` with its own schema.  Both land in one new
-    version under ``out``, committed when complete, so a rerun replaces the
-    earlier outputs as a whole.  The classified rows are checkpointed once,
-    so the two writes and the report do not recompute them.
+    foreign key missing from its parent are quarantined with the table's name,
+    the reason and the row as JSON.  Every other row keeps its own schema.
 
     Returns one row per table: table_name, rows_read, repeats_dropped,
     rows_kept, rows_quarantined.
     """
-    checkpoint_root(t.spark)
-    version = new_version(out)
 
-    def classify_and_write(name: str) -> tuple[DataFrame, DataFrame]:
+    def classify_and_write(name: str) -> tuple:
         columns = [f.name for f in SCHEMAS[name].fields]
-        classified = classify_rows(t, name).checkpoint(eager=True)
-        classified.filter(F.col("reason").isNull()).select(*columns).write.parquet(
+        # Kept beside the tasks while both parts are written; a lost executor's share is classified again.
+        classified = classify_rows(t, name).persist()
+        kept, broken = F.col("reason").isNull(), F.col("reason").isNotNull()
+        classified.where(kept).select(*columns).write.parquet(
             table_path(posixpath.join(version, "clean"), name)
         )
-        quarantined = classified.filter(F.col("reason").isNotNull()).select(
-            F.lit(name).alias("table_name"),
+        classified.where(broken).select(
             "reason",
             F.col(PRIMARY_KEYS[name]).alias("key_value"),
-            F.col("copies").alias("copies"),
+            "copies",
             F.to_json(F.struct(*columns)).alias("row_json"),
-        )
-        report = classified.agg(
-            F.sum("copies").alias("rows_read"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.count(F.when(F.col("reason").isNull(), True)).alias("rows_kept"),
-            F.count(F.when(F.col("reason").isNotNull(), True)).alias("rows_quarantined"),
-        ).select(
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.col("rows_read"), F.lit(0)).cast("long").alias("rows_read"),
-            (F.coalesce(F.col("rows_read"), F.lit(0)) - F.col("distinct_rows"))
-            .cast("long")
-            .alias("repeats_dropped"),
-            "rows_kept",
-            "rows_quarantined",
-        )
-        return quarantined, report
+        ).write.parquet(posixpath.join(version, "quarantine.parquet", f"table_name={name}"))
+        read, *parts = classified.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)), F.count(F.when(kept, True)), F.count(F.when(broken, True))
+        ).first()
+        classified.unpersist()
+        return name, read, read - sum(parts), *parts
 
     # The eight tables are independent; submitting their jobs from a few
     # threads keeps the cluster busy while small tables finish.
     with ThreadPoolExecutor(max_workers=TABLE_WORKERS) as pool:
-        results = list(pool.map(classify_and_write, TABLE_NAMES))
-    quarantined = [q for q, _ in results]
-    reports = [r for _, r in results]
-    reduce(DataFrame.unionByName, quarantined).write.parquet(
-        posixpath.join(version, "quarantine.parquet")
+        report = list(pool.map(classify_and_write, TABLE_NAMES))
+    return t.spark.createDataFrame(
+        report,
+        "table_name string, rows_read long, repeats_dropped long, rows_kept long, rows_quarantined long",
     )
-    commit_version(t.spark, version)
-    return reduce(DataFrame.unionByName, reports)
-

@@ -12,7 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,20 +43,24 @@ def commit_version(spark: SparkSession, version: str) -> None:
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
     """Newest committed version under ``base``, or None."""
+    return next(_committed_versions(spark, base), None)
+
+
+def superseded_versions(spark: SparkSession, base: str, keep: int) -> list[str]:
+    """Committed versions under ``base`` beyond the newest ``keep``, for their owner to remove."""
+    return list(islice(_committed_versions(spark, base), max(1, keep), None))
+
+
+def _committed_versions(spark: SparkSession, base: str) -> Iterator[str]:
+    """Committed versions under ``base``, the newest first."""
     path, fs = hadoop_fs(spark, base)
     if not fs.exists(path):
-        return None
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()),
-        reverse=True,
-    )
-    for name in names:
-        if not name.startswith(VERSION_PREFIX):
-            continue
+        return
+    names = (s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+    for name in sorted((n for n in names if n.startswith(VERSION_PREFIX)), reverse=True):
         marker, _ = hadoop_fs(spark, posixpath.join(base, name, COMMIT_MARKER))
         if fs.exists(marker):
-            return posixpath.join(base.rstrip("/"), name)
-    return None
+            yield posixpath.join(base.rstrip("/"), name)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
