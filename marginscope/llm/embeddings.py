@@ -4,11 +4,10 @@ On unit vectors a cosine is a distance, so balls can rule pairs out: if two
 balls' centres are farther apart than both covering radii and the threshold
 together, no vector of one is near a vector of the other.
 
-The top of the tree is built on the cluster: every vector joins the nearest of
-a few pivots, each pivot's ball gets its true covering radius, and only balls
-that may hold near vectors meet.  Their vectors travel in blocks of bounded
-size.  Inside a task each block has its own nested levels with halving radii,
-and the two trees are descended together.  Vectors without any structure leave
+Every vector joins the nearest of a few pivots, and each pivot's vectors are cut
+into blocks of bounded size.  A block has its own tree with nested levels of
+halving radii and the ball that covers it all.  Where two blocks' balls may hold
+near vectors, their trees are descended together.  Vectors without any structure leave
 little to rule out; the comparison is then still exact, and all pairs are made
 by matrix products of blocks.
 """
@@ -29,6 +28,9 @@ from marginscope.session import materialize
 
 BLOCK_ROWS = 4096
 MOST_PIVOTS = 1024
+# Trees that a task holds at once, and groups to deal them into at the least.
+GROUP_BLOCKS = 8
+LEAST_GROUPS = 4
 LEVELS = 4
 # Runs with no more pairs than this are compared at once.
 DENSE_PAIRS = 1 << 20
@@ -78,47 +80,35 @@ def _links(usable: DataFrame, threshold: float) -> DataFrame:
     centres = {size: np.array(own) for size, own in pivots.items()}
 
     def assign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        cells, distances = [], []
+        cells = []
         for vector in batch.column("embedding"):
             values = vector.values.to_numpy(zero_copy_only=False)
             own = centres.get(len(values))
-            near = own @ _unit(values[None])[0] if own is not None else np.ones(1)
-            cells.append(int(near.argmax()))
-            # A length that no pivot has is one cell, and is not ruled out by distance.
-            distances.append(float(_distance(near.max())) if own is not None else 2.0)
+            # Vectors of a length that no pivot has are one cell.
+            cells.append(0 if own is None else int((own @ _unit(values[None])[0]).argmax()))
         return pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(cells, pa.int32()), pa.array(distances, pa.float64())],
-            ["vec_id", "embedding", "cell", "distance"],
+            [*batch.columns, pa.array(cells, pa.int32())], ["vec_id", "embedding", "cell"]
         )
 
     placed = materialize(
-        map_batches(usable, assign, "vec_id long, embedding array<double>, cell int, distance double")
+        map_batches(usable, assign, "vec_id long, embedding array<double>, cell int")
         .withColumn("length", F.size("embedding"))
     )
     # At most one row per pivot and vector length.
-    balls = (
-        placed.groupBy("length", "cell")
-        .agg(F.max("distance").alias("radius"), F.ceil(F.count("*") / BLOCK_ROWS).alias("slices"))
-        .collect()
-    )
-    pairs = [
-        (int(a["length"]), int(a["cell"]), int(a["slices"]), int(b["cell"]), int(b["slices"]))
-        for a in balls
-        for b in balls
-        if a["length"] == b["length"] and a["cell"] <= b["cell"] and _may_meet(a, b, centres, threshold)
-    ]
+    sizes = placed.groupBy("length", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).collect()
+    firsts = np.cumsum([0, *(row["blocks"] for row in sizes)]).tolist()
     spark = usable.sparkSession
-    slices = spark.createDataFrame(
-        [(b["length"], b["cell"], int(b["slices"])) for b in balls], "length int, cell int, slices int"
+    cells = spark.createDataFrame(
+        [(row["length"], row["cell"], int(row["blocks"]), first)
+         for row, first in zip(sizes, firsts, strict=False)],
+        "length int, cell int, blocks int, first long",
     )
+    numbered = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
     rows = (
-        placed.join(F.broadcast(slices), ["length", "cell"])
-        .withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int"))
-        .groupBy("length", "cell", "slice")
+        placed.join(F.broadcast(cells), ["length", "cell"])
+        .groupBy(numbered.alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows"))
-        .select(
-            "length", "cell", "slice", "rows.vec_id", F.flatten("rows.embedding").alias("vectors")
-        )
+        .select("block", "rows.vec_id", F.flatten("rows.embedding").alias("vectors"))
     )
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,35 +120,39 @@ def _links(usable: DataFrame, threshold: float) -> DataFrame:
                 # Wider nodes than the threshold's distance rule out little without structure.
                 tree = pickle.dumps(CoverTree(ids, vectors, _distance(threshold)))
                 yield pa.RecordBatch.from_arrays(
-                    [*row.columns[:3], pa.array([tree], pa.binary())], [*row.schema.names[:3], "tree"]
+                    [row.column("block"), pa.array([tree], pa.binary())], ["block", "tree"]
                 )
 
-    blocks = materialize(rows.mapInArrow(plant, "length int, cell int, slice int, tree binary"))
-    # The driver pairs cells; their slices, which grow with the vectors, are paired on the executors.
+    trees = materialize(rows.mapInArrow(plant, "block long, tree binary"))
+    # Blocks are dealt into groups, and every two groups meet in one task: so a tree
+    # travels once per group, not once per tree that it is compared with.
+    groups = max(-(-firsts[-1] // GROUP_BLOCKS), min(firsts[-1], LEAST_GROUPS), 1)
+    own, other = F.col("block") % groups, F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
     meeting = (
-        spark.createDataFrame(pairs, "length int, cell int, slices int, cell_b int, slices_b int")
-        .withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)")))
-        .withColumn("slice_b", F.explode(F.expr("sequence(if(cell = cell_b, slice, 0), slices_b - 1)")))
-        .drop("slices", "slices_b")
-    )
-    compared = (
-        meeting.join(blocks, ["length", "cell", "slice"])
-        .join(
-            blocks.toDF("length", "cell_b", "slice_b", "tree_b"),
-            ["length", "cell_b", "slice_b"],
-        )
-        .repartition("cell", "slice", "cell_b", "slice_b")
-        .select("tree", "tree_b")
+        trees.select(own.cast("int").alias("own"), other.alias("other"), "block", "tree")
+        .select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "block", "tree")
+        .repartition(groups * (groups + 1) // 2, "a", "b")
+        .sortWithinPartitions("a", "b", "own", "block")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, held = None, []
         for batch in batches:
-            for pair in zip(*batch.columns, strict=True):
-                a, b = (pickle.loads(tree.as_buffer()) for tree in pair)
-                found = _block_links(a, b, threshold)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b", "n"])
-
-    return compared.mapInArrow(compare, "a long, b long, n long")
+            for a, b, own, content in zip(
+                *(batch.column(name) for name in ("a", "b", "own", "tree")), strict=True
+            ):
+                a, b, own, tree = a.as_py(), b.as_py(), own.as_py(), pickle.loads(content.as_buffer())
+                if (a, b) != at:
+                    at, held = (a, b), []
+                # Trees of the first group wait for those of the second.
+                if own == a:
+                    held.append(tree)
+                for earlier in held if own == b else []:
+                    if earlier.may_meet(tree, threshold):
+                        found = _block_links(earlier, tree, threshold)
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b", "n"])
+
+    return meeting.mapInArrow(compare, "a long, b long, n long")
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -167,15 +161,6 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _may_meet(a, b, centres: dict[int, np.ndarray], threshold: float) -> bool:
-    if a["length"] not in centres or a["cell"] == b["cell"]:
-        return True
-    own = centres[a["length"]]
-    return np.linalg.norm(own[a["cell"]] - own[b["cell"]]) <= (
-        a["radius"] + b["radius"] + _distance(threshold) + ROUNDING
-    )
-
-
 class CoverTree:
     """Nested levels over unit vectors; a node is a run of vectors around the first of them.
 
@@ -200,6 +185,14 @@ class CoverTree:
         places = np.concatenate([*order, alone])
         self.ids = ids[places]
         self.vectors = vectors[places]
+        self.centre = vectors.mean(0)
+        self.reach = np.linalg.norm(vectors - self.centre, axis=1).max()
+
+    def may_meet(self, other: CoverTree, threshold: float) -> bool:
+        """Whether a vector of each could be near one of the other's."""
+        return len(self.centre) == len(other.centre) and np.linalg.norm(self.centre - other.centre) <= (
+            self.reach + other.reach + _distance(threshold) + ROUNDING
+        )
 
     def children(self, start: int, end: int, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts, ends and radii of the nodes of ``level`` inside a run."""

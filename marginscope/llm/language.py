@@ -62,7 +62,8 @@ def train(labelled: DataFrame, *, most_rows: int = 2000, seed: int = 7) -> Langu
     """Fit a model on at most ``most_rows`` different texts of each language, evenly drawn.
 
     ``labelled`` has ``text`` and ``lang``.  A rare language is learned from all
-    its texts, however many others there are.
+    its texts, however many others there are.  Where there are more than ten
+    languages, each gets an equal share of ``10 * most_rows`` texts.
     Rows without a language or without letters are left out.  The texts are
     counted on the executors, so the driver gets a few kilobytes for each.  A
     fifth of the sample sets the temperature of the probabilities, and the
@@ -80,6 +81,7 @@ def train(labelled: DataFrame, *, most_rows: int = 2000, seed: int = 7) -> Langu
             ["lang", "draw", "buckets", "shares"],
         )
 
+    most_rows = max(1, min(most_rows, 10 * most_rows // max(1, labelled.select("lang").distinct().count())))
     drawn = distinct_sample(labelled, most_rows, per="lang")
     rows = map_batches(drawn, count, "lang string, draw double, buckets binary, shares binary")
     found = sorted(rows.where("shares is not null").collect(), key=lambda r: (r["lang"], r["draw"]))

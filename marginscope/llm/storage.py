@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.session import output_root
+from marginscope.sources.versions import hadoop_fs
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,8 +17,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A new folder on the storage that all executors share."""
-    return posixpath.join(output_root(spark), f"{name}-{uuid.uuid4().hex}")
+    """A new folder on the storage that all executors share, with its scheme.
+
+    Without one, Python code on the executors would take the path for their own disk.
+    """
+    path, fs = hadoop_fs(spark, posixpath.join(output_root(spark), f"{name}-{uuid.uuid4().hex}"))
+    return fs.makeQualified(path).toUri().toString()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
