@@ -26,7 +26,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that are no text, and documents of which too little is left."""
+    """Remove lines that are no text, and documents of which too little is left.
+
+    Null and empty texts have nothing left; of repeated rows each is judged by itself.
+    """
     cleaned = line_rules.clean_documents(as_key(docs)).where("kept")
     return _with_text(cleaned.select("doc_id.*", F.col("clean_text").alias("_new_text")), docs)
 
@@ -39,17 +42,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     prints = stored(simhash.fingerprints(docs, shingle_words=3), "fingerprints")
     groups = simhash.near_duplicates(prints, radius=2)
     surplus = stored(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(surplus, "doc_id", "left_anti").select([F.col(f"`{name}`") for name in docs.columns])
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that a document with a smaller id has; all documents stay."""
+    """Remove passages that a document with a smaller id has; all documents stay.
+
+    Null and empty texts have none.  Rows with the same id, or without one, keep theirs.
+    """
     cleaned = repeated_spans.remove_repeated_spans(docs, stored, window_words=13)
     return _with_text(cleaned.select("row.*", F.col("kept_text").alias("_new_text")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document piece in training sequences of 2048 tokens."""
+    """The place of every document piece in training sequences of 2048 tokens.
+
+    Null and empty texts are packed as their end token; repeated rows are packed each.
+    """
     pieces = packing.token_pieces(docs, tokenizer_path(TOKENIZER_FILE), capacity=2048)
     return packing.pack(stored(pieces.drop("tokens"), "pieces"), capacity=2048)
 
