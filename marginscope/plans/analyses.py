@@ -18,6 +18,7 @@ from marginscope.operators import (
     quality,
     reports,
     risk,
+    settlement,
     trends,
 )
 from marginscope.sources.tables import load_tables
@@ -286,6 +287,10 @@ def days_sales_outstanding(spark: SparkSession, path: str) -> DataFrame:
     return cash.days_sales_outstanding(load_tables(spark, path))
 
 
+def payment_allocation(spark: SparkSession, path: str) -> DataFrame:
+    return settlement.payment_allocation(load_tables(spark, path))
+
+
 # Outlook
 
 
