@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.operators import (
+    anomalies,
     approx,
     cash,
     concentration,
@@ -291,6 +292,10 @@ def payment_allocation(spark: SparkSession, path: str) -> DataFrame:
     return settlement.payment_allocation(load_tables(spark, path))
 
 
+def product_return_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return anomalies.product_return_anomalies(load_tables(spark, path))
+
+
 # Outlook
 
 
