@@ -13,6 +13,7 @@ from marginscope.operators import (
     approx,
     cash,
     concentration,
+    cube,
     customers,
     orders,
     outlook,
@@ -292,6 +293,10 @@ def payment_allocation(spark: SparkSession, path: str) -> DataFrame:
     return settlement.payment_allocation(load_tables(spark, path))
 
 
+def profit_cube(spark: SparkSession, path: str) -> DataFrame:
+    return cube.profit_cube(load_tables(spark, path))
+
+
 def product_return_anomalies(spark: SparkSession, path: str) -> DataFrame:
     return anomalies.product_return_anomalies(load_tables(spark, path))
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from marginscope.operators import cash, orders, outlook, quality, trends
+from marginscope.operators.cube import profit_cube
 
 from .compare import assert_rows_match
 from .example import ROWS, d, example_tables, m
@@ -124,3 +125,11 @@ def test_credit_loss(t):
     check(outlook.expected_credit_loss(balances, rates), [(4, 100, None)])
     recent = balances.withColumnsRenamed({"bucket_now": "b"}).selectExpr("*", "'0-30' as bucket_now")
     check(outlook.expected_credit_loss(recent, rates), [(4, 100, 100 * 100 / 340)])
+
+
+def test_profit_cube(t):
+    cube = {tuple(r)[:6]: tuple(r)[6:] for r in profit_cube(t).collect()}
+    # Refunds of 60 on order 101 (lines of 200 each) and 15 on order 104 (lines of 100 and 200).
+    assert cube[None, None, None, True, True, True] == pytest.approx((1085, m(880), 75, 130))
+    assert cube[None, 2, None, True, False, True] == pytest.approx((370, m(300), 40, 30))
+    assert cube[2, 2, d("2024-02-01"), False, False, False] == pytest.approx((190, m(150), 10, 30))
