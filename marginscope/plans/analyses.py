@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginscope.operators import (
     anomalies,
     approx,
+    baskets,
     cash,
     concentration,
     cube,
@@ -18,9 +19,11 @@ from marginscope.operators import (
     orders,
     outlook,
     quality,
+    receipts,
     reports,
     risk,
     settlement,
+    support,
     trends,
 )
 from marginscope.sources.tables import load_tables
@@ -293,6 +296,14 @@ def payment_allocation(spark: SparkSession, path: str) -> DataFrame:
     return settlement.payment_allocation(load_tables(spark, path))
 
 
+def support_episodes(spark: SparkSession, path: str, gap_days: int = 7) -> DataFrame:
+    return support.support_episodes(load_tables(spark, path), gap_days)
+
+
+def products_bought_together(spark: SparkSession, path: str, min_share: float = 0.001) -> DataFrame:
+    return baskets.products_bought_together(load_tables(spark, path), min_share)
+
+
 def profit_cube(spark: SparkSession, path: str) -> DataFrame:
     return cube.profit_cube(load_tables(spark, path))
 
@@ -314,3 +325,9 @@ def discount_elasticity(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_margin_erosion(spark: SparkSession, path: str) -> DataFrame:
     return outlook.customer_margin_erosion(load_tables(spark, path))
+
+
+def customer_payment_forecast(
+    spark: SparkSession, path: str, as_of: str = "2025-01-01", weeks: int = 13
+) -> DataFrame:
+    return receipts.customer_payment_forecast(load_tables(spark, path), as_of, weeks)
