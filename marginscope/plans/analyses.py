@@ -23,6 +23,7 @@ from marginscope.operators import (
     reports,
     risk,
     settlement,
+    spelling,
     support,
     trends,
 )
@@ -106,6 +107,10 @@ def customer_name_groups(spark: SparkSession, path: str) -> DataFrame:
     return customers.customer_name_groups(load_tables(spark, path))
 
 
+def similar_customer_names(spark: SparkSession, path: str) -> DataFrame:
+    return spelling.similar_customer_names(load_tables(spark, path))
+
+
 def margin_leakage_by_customer(spark: SparkSession, path: str) -> DataFrame:
     return customers.margin_leakage_by_customer(load_tables(spark, path))
 
