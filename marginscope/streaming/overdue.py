@@ -1,7 +1,7 @@
 """Alerts for orders that stay unpaid, raised while orders and payments stream in.
 
 The stream's clock is the latest payment date read so far, and each order sets a timer
-for the day its payment is due.  When the timer runs out, the order is reported once.
+for the day its payment is due.  When that day has passed, the order is reported once.
 A payment in time may still arrive afterwards, however late; it withdraws the alert.
 So the state of every order is kept, and no row may count as too late: the clock
 reads its dates from copies of the payments, which then leave the stream.
@@ -9,6 +9,7 @@ reads its dates from copies of the payments, which then leave the stream.
 
 from __future__ import annotations
 
+import json
 import posixpath
 from collections.abc import Iterator
 
@@ -21,8 +22,9 @@ from marginscope.streaming.jobs import job_location
 from marginscope.streaming.sink import run_to_end, stream_table
 
 _ALERT = "order_id bigint, customer_id bigint, order_date date, overdue_since date, overdue boolean"
-# due and first_paid are days since 1970; customer_id and due are null until the order has come.
-_STATE = "customer_id bigint, due bigint, first_paid bigint, alerted boolean"
+_CHANGE = "order_id bigint, customer_id string, due bigint, overdue boolean"
+# Calling Python costs far more than an order's few rows, so neighbouring ids share a state.
+_ORDERS_PER_STATE = 64
 _DAY_MS = 86_400_000
 _UNDATED = -(10**6)
 
@@ -45,50 +47,58 @@ def run_overdue_order_alerts(spark: SparkSession, source: str, target: str,
     )
     useful = F.filter(copies, lambda event: event["clock"].isNotNull() | event["order_id"].isNotNull())
     events = payments.select(F.explode(useful).alias("event")).select("event.*").unionByName(
-        orders.select("order_id", "customer_id", (F.unix_date("order_date") + days).cast("long").alias("due")),
+        # As text, since pandas turns whole numbers beside nulls into inexact ones.
+        orders.select("order_id", F.col("customer_id").cast("string"), (F.unix_date("order_date") + days).cast("long").alias("due")),
         allowMissingColumns=True,
     )
     alerts = (
         events.withWatermark("clock", "0 seconds")
         # Any condition on another column would be applied before the clock is read.
         .where("clock is null")
-        .groupBy("order_id")
-        .applyInPandasWithState(_follow(days), _ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .withColumn("ids", F.expr(f"order_id div {_ORDERS_PER_STATE}"))
+        .groupBy("ids")
+        .applyInPandasWithState(_follow, _CHANGE, "orders string", "append", GroupStateTimeout.EventTimeTimeout)
+        .select(
+            "order_id", F.col("customer_id").cast("long"), F.date_from_unix_date(F.col("due").cast("int") - days).alias("order_date"),
+            F.date_from_unix_date(F.col("due").cast("int") + 1).alias("overdue_since"), "overdue",
+        )
     )
     run_to_end(alerts.writeStream.format("parquet").option("path", posixpath.join(target, "alerts")), target)
 
 
-def _follow(days: int):
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        customer, due, first_paid, alerted = state.get if state.exists else (None, None, None, False)
-        for rows in batches:
-            dated = rows[rows["due"].notna()]
-            if len(dated):
-                due = int(dated["due"].iloc[0])
-                customer = None if pd.isna(dated["customer_id"].iloc[0]) else int(dated["customer_id"].iloc[0])
-            paid = rows["paid"].min()
-            if not pd.isna(paid):
-                first_paid = int(paid) if first_paid is None else min(first_paid, int(paid))
-        overdue = alerted
-        if due is not None:
-            if first_paid is not None and first_paid <= due:
-                overdue = False
-            elif state.hasTimedOut or state.getCurrentWatermarkMs() > due * _DAY_MS:
-                overdue = True
+def _plain_rows(rows: pd.DataFrame) -> Iterator[tuple]:
+    rows = rows[["order_id", "customer_id", "due", "paid"]]
+    return rows.astype(object).where(rows.notna(), None).itertuples(index=False, name=None)
+
+
+def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    # order_id -> [customer_id, due, first_paid, alerted], the days counted from 1970.
+    # Until the order has come, only first_paid is known.
+    orders = dict(json.loads(state.get[0])) if state.exists else {}
+    for rows in batches:
+        for order_id, customer, due, paid in _plain_rows(rows):
+            order = orders.setdefault(order_id, [None, None, None, False])
+            if due is not None:
+                order[:2] = customer, int(due)
             else:
-                state.setTimeoutTimestamp(due * _DAY_MS)
-        state.update((customer, due, first_paid, overdue))
-        if overdue != alerted:
-            epoch = pd.Timestamp(0)
-            ordered, since = (
-                (epoch + pd.Timedelta(days=day)).date() for day in (due - days, due + 1)
-            )
-            yield pd.DataFrame({
-                "order_id": [key[0]], "customer_id": pd.array([customer], "Int64"),
-                "order_date": [ordered], "overdue_since": [since], "overdue": [overdue],
-            })
-
-    return follow
+                order[2] = int(paid) if order[2] is None else min(order[2], int(paid))
+    today = state.getCurrentWatermarkMs() / _DAY_MS
+    changed, timers = [], []
+    for order_id, order in orders.items():
+        customer, due, first_paid, alerted = order
+        if due is None:
+            continue
+        in_time = first_paid is not None and first_paid <= due
+        if not in_time and today <= due:
+            timers.append(due)
+        elif alerted == in_time:
+            order[3] = not in_time
+            changed.append((order_id, customer, due, order[3]))
+    state.update((json.dumps(list(orders.items())),))
+    if timers:
+        state.setTimeoutTimestamp(min(timers) * _DAY_MS)
+    if changed:
+        yield pd.DataFrame(changed, columns=["order_id", "customer_id", "due", "overdue"])
 
 
 def overdue_orders_table(spark: SparkSession, target: str) -> DataFrame:
