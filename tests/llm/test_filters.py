@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marginscope.llm import language, line_rules, preferences
 from marginscope.llm.samples import distinct_sample
@@ -141,12 +142,27 @@ def test_copies_of_a_document_do_not_crowd_out_the_others(spark):
     labelled = [(preferences.text_features(text).tolist(), good) for text, good in rows]
     copies = spark.createDataFrame(labelled[:1], "features array<double>, good boolean").crossJoin(spark.range(20_000))
     table = spark.createDataFrame(labelled, "features array<double>, good boolean").union(copies.drop("id"))
-    model = preferences.train(table, most_rows=100)
+    model = preferences.train(table)
     scores = [preferences.text_features(prose(i, 60)) @ model.weights for i in range(300, 320)]
     loud = [preferences.text_features(prose(i, 60).upper()) @ model.weights for i in range(300, 320)]
     assert min(scores) > max(loud)
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    # 30,000 made-up rows; each of the first twelve has a mark that no other row has.
+    plain = preferences.text_features(prose(1, 60))
+    length, marks = len(plain) - 2, 12
+    rows = spark.range(30_000).select(
+        F.transform(
+            F.array(*map(F.lit, plain.tolist())),
+            lambda x, i: F.when(i == length, x + F.rand(3)).when((i < marks) & (i == F.col("id")), 0.5).otherwise(x),
+        ).alias("features"),
+        (F.col("id") % 2 == 0).alias("good"),
+    )
+    weights = preferences.train(rows).weights[:marks]
+    assert (weights[::2] > 0).all() and (weights[1::2] < 0).all()
+
+
 def test_quality_without_both_labels_is_the_same_for_all(spark):
     featured = preferences.with_features(frame(spark, [(1, "a b"), (2, None)]))
     for label in (True, None):
