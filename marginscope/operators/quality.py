@@ -30,9 +30,9 @@ def primary_key_violations(t: Tables) -> DataFrame:
     frames = []
     for name in TABLE_NAMES:
         key = PRIMARY_KEYS[name]
-        counts = t[name].groupBy(F.col(key).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("row_count")
-        )
+        # Nearly every key is its own group, so adding up before the shuffle would save nothing.
+        keys = t.dealt(name, t[name].select(F.col(key).alias("key_value")), "key_value")
+        counts = keys.groupBy("key_value").agg(F.count(F.lit(1)).alias("row_count"))
         frames.append(
             counts.filter(F.col("key_value").isNull() | (F.col("row_count") > 1)).select(
                 F.lit(name).alias("table_name"), "key_value", "row_count"
