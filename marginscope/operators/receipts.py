@@ -59,8 +59,11 @@ def _spells(t: Tables, last_day: Column) -> DataFrame:
     orders = order_totals(t).where(
         F.col("customer_id").isNotNull() & (F.col("order_date") <= last_day) & (F.round("net_amount", 2) > 0)
     ).select("order_id", "customer_id", "order_date", "net_amount")
+    payments = t.payments.where((F.col("payment_date") <= last_day) & F.col("order_id").isNotNull())
+    # Both are dealt alike, so all that follows for an order stays in its task.
+    orders = t.dealt("customer_orders", orders, "order_id")
     paid = (
-        t.payments.where(F.col("payment_date") <= last_day)
+        t.dealt("customer_orders", payments.select("order_id", "payment_date", "amount_paid"), "order_id")
         .groupBy("order_id", "payment_date")
         .agg(F.sum("amount_paid").alias("amount"))
     )
