@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.session import broadcast_max_rows
@@ -270,10 +270,12 @@ def classify_rows(t: Tables, name: str) -> DataFrame:
     """
     columns = [f.name for f in SCHEMAS[name].fields]
     key = PRIMARY_KEYS[name]
-    distinct_rows = t[name].groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    holders = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("__holders"))
-    rows = distinct_rows.join(holders, distinct_rows[key].eqNullSafe(holders[key])).drop(
-        holders[key]
+    # Copies and conflicting rows share their key, so whole rows are shuffled once for both.
+    rows = (
+        t.dealt(name, t[name], key)
+        .groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("__holders", F.count(F.lit(1)).over(Window.partitionBy(key)))
     )
     orphan = F.lit(False)
     for child, column, parent in FOREIGN_KEYS:
