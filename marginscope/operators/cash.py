@@ -30,10 +30,11 @@ def product_refund_exposure(t: Tables) -> DataFrame:
     Columns: product_id, product_name, revenue, refunded_orders,
     allocated_refunds, refund_share.
     """
-    orders = t.customer_orders.select("order_id")
+    # Dealt like the lines, so the two meet without another shuffle.
+    orders = t.dealt("order_items", t.customer_orders.select("order_id"), "order_id").distinct()
     per_order_product = (
-        priced_lines(t)
-        .join(orders, "order_id", "left_semi")
+        t.dealt("order_items", priced_lines(t).where("order_id is not null"), "order_id")
+        .join(orders, "order_id")
         .groupBy("order_id", "product_id")
         .agg(F.sum("value_cents").alias("value_cents"))
     )

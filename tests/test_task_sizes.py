@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marginscope.operators import quality
+from marginscope.operators import quality, receipts
+from marginscope.operators.cash import product_refund_exposure
 from marginscope.sources import tables
 from marginscope.sources.schema import SCHEMAS
 from marginscope.sources.tables import Tables
@@ -32,8 +33,14 @@ def plan(df) -> str:
     "query",
     [
         quality.primary_key_violations,
+        product_refund_exposure,
+        lambda t: receipts._spells(t, F.lit("1972-01-01").cast("date")),
     ],
 )
 def test_more_rows_make_more_tasks(spark, monkeypatch, query):
     monkeypatch.setattr(tables, "ROWS_PER_TASK", 20)
     assert re.search(r"hashpartitioning\(\w+#\d+L, 50\), REPARTITION_BY_NUM", plan(query(thousand_rows(spark))))
+
+
+def test_cleaning_shuffles_whole_rows_once(spark):
+    assert plan(quality.classify_rows(thousand_rows(spark), "regions")).count("Exchange hashpartitioning") == 1
