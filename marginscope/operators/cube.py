@@ -17,49 +17,41 @@ def profit_cube(t: Tables) -> DataFrame:
 
     ``all_regions``, ``all_products`` and ``all_months`` tell a total from an unknown
     region or month, which are both null.  An order's refunds are spread over its
-    counted lines by their absolute value, or evenly if all are worth nothing.  Rows
-    are added up per customer, product and month before regions are known and the
-    eight totals are taken.
+    counted lines by their absolute value, or evenly if all are worth nothing.  Lines
+    are added up per region, product and month before the eight totals are taken.
     Columns: region_id, product_id, order_month, all_regions, all_products,
     all_months, net_revenue, total_cost, refunds, net_profit.
     """
-    orders = t.customer_orders.select(
-        "order_id", "customer_id", month_start("order_date").alias("order_month"), "discount_percent"
-    )
-    weight = F.coalesce(F.abs("value_cents"), F.lit(0))
-    held = priced_lines(t).groupBy("order_id", "product_id").agg(
-        F.sum("value_cents").alias("value_cents"),
-        F.sum("cost_cents").alias("cost_cents"),
-        F.sum(weight).alias("weight"),
-        F.count(F.lit(1)).alias("lines"),
+    orders = (
+        t.customer_orders.select(
+            "order_id", "customer_id", month_start("order_date").alias("order_month"), "discount_percent"
+        )
+        .join(customer_regions(t), "customer_id", "left")
+        .drop("customer_id")
     )
-    refunded = (
-        held.join(refunds_by_order(t).select("order_id", "total_returns"), "order_id")
-        .groupBy("order_id", "total_returns")
-        .agg(F.sum("weight").alias("order_weight"), F.sum("lines").alias("order_lines"))
+    lines = priced_lines(t).withColumn("weight", F.coalesce(F.abs("value_cents"), F.lit(0)))
+    order_weights = lines.groupBy("order_id").agg(
+        F.sum("weight").alias("order_weight"), F.count(F.lit(1)).alias("order_lines")
     )
+    refunded = refunds_by_order(t).select("order_id", "total_returns").join(order_weights, "order_id")
     share = F.when(F.col("order_weight") > 0, F.col("weight") / F.col("order_weight")).otherwise(
-        F.col("lines") / F.col("order_lines")
+        1 / F.col("order_lines")
     )
-    per_customer = (
-        held.join(orders, "order_id")
+    cells = (
+        lines.join(orders, "order_id")
         .join(refunded, "order_id", "left")
-        .groupBy("customer_id", "product_id", "order_month")
+        .groupBy(*DIMENSIONS)
         .agg(
             F.sum(net_amount(F.col("value_cents").cast("decimal(20,0)"), "discount_percent")).alias("net_cents"),
             F.sum("cost_cents").alias("cost_cents"),
             F.sum(as_double("total_returns") * share).alias("refunds"),
         )
     )
-    totals = (
-        per_customer.join(customer_regions(t), "customer_id", "left")
-        .cube(*DIMENSIONS)
-        .agg(
-            *((F.grouping(column) == 1).alias(name) for column, name in DIMENSIONS.items()),
-            (as_double(F.sum("net_cents")) / 100).alias("net_revenue"),
-            cents_total("cost_cents").alias("total_cost"),
-            F.coalesce(F.sum("refunds"), F.lit(0.0)).alias("refunds"),
-        )
+    totals = cells.cube(*DIMENSIONS).agg(
+        *((F.grouping(column) == 1).alias(name) for column, name in DIMENSIONS.items()),
+        (as_double(F.sum("net_cents")) / 100).alias("net_revenue"),
+        cents_total("cost_cents").alias("total_cost"),
+        F.coalesce(F.sum("refunds"), F.lit(0.0)).alias("refunds"),
     )
     profit = F.col("net_revenue") - as_double("total_cost") - F.col("refunds")
     return totals.withColumn("net_profit", profit)

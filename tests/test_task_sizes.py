@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marginscope.operators import quality, receipts
 from marginscope.operators.cash import product_refund_exposure
+from marginscope.operators.cube import profit_cube
 from marginscope.sources import tables
 from marginscope.sources.schema import SCHEMAS
 from marginscope.sources.tables import Tables
@@ -44,3 +45,7 @@ def test_more_rows_make_more_tasks(spark, monkeypatch, query):
 
 def test_cleaning_shuffles_whole_rows_once(spark):
     assert plan(quality.classify_rows(thousand_rows(spark), "regions")).count("Exchange hashpartitioning") == 1
+
+
+def test_cube_adds_up_without_customers(spark):
+    assert not re.search(r"hashpartitioning\(customer_id#\d+L, product_id", plan(profit_cube(thousand_rows(spark))))
