@@ -69,3 +69,14 @@ def test_batch_sizes_and_order_of_arrival_do_not_matter(spark, tmp_path, files):
         WHERE order_date + 30 < (SELECT max(payment_date) FROM payments) AND (first IS NULL OR first > order_date + 30)
     """).fetchall()
     assert found == {row[0] for row in expected} and found
+
+
+def test_thousands_of_neighbouring_orders_share_a_state(spark, tmp_path):
+    source, target, jan = tmp_path / "data", str(tmp_path / "target"), d("2024-01-01")
+    _deliver(source, "customer_orders", 1, [(i, i if i % 3 else None, jan, None) for i in range(5000)])
+    _deliver(source, "payments", 1, [(i, i, jan, None) for i in range(0, 5000, 2)] + [(5000, None, d("2024-03-01"), None)])
+    run_overdue_order_alerts(spark, str(source), target)
+    found = sorted((r["order_id"], r["customer_id"]) for r in overdue_orders_table(spark, target).collect())
+    assert found == [(i, i if i % 3 else None) for i in range(1, 5000, 2)]
+    # One state for the orders, one for payments without an order.
+    assert spark.read.format("statestore").load(f"{target}/_checkpoint").count() == 2
