@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginscope.session import broadcast_max_rows
+from marginscope.session import broadcast_max_rows, materialize
 from marginscope.sources.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from marginscope.sources.tables import Tables
 
@@ -257,6 +257,51 @@ def key_violation_counts(t: Tables) -> DataFrame:
     )
 
 
+def _missing_keys(t: Tables, child: str, column: str, parent: str, flag: str) -> DataFrame:
+    """Distinct non-null values of a foreign key that its parent lacks, flagged.
+
+    Only keys are shuffled to find them.  They are few unless most rows are broken,
+    so they can be broadcast where the parent's keys can't, and whole rows stay in place.
+    """
+    parents = t[parent].select(F.col(PRIMARY_KEYS[parent]).alias(column))
+    used = t[child].select(column).filter(F.col(column).isNotNull()).distinct()
+    missing = materialize(used.join(parents, column, "left_anti").withColumn(flag, F.lit(True)))
+    return F.broadcast(missing) if missing.count() <= broadcast_max_rows(t.spark) else missing
+
+
+def _held_rows(t: Tables, name: str) -> DataFrame:
+    """One table's different rows, with their ``copies`` and how many of them hold the same key.
+
+    Of a large table only the keys are shuffled, to find repeated ones.  Rows with such
+    a key, or none, are then compared as a whole, and all others stay in place.
+    """
+    key = PRIMARY_KEYS[name]
+
+    def compared(rows: DataFrame) -> DataFrame:
+        # Copies and conflicting rows share their key, so whole rows are shuffled once for both.
+        return (
+            rows.groupBy(*[f.name for f in SCHEMAS[name].fields])
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("__holders", F.count(F.lit(1)).over(Window.partitionBy(key)))
+        )
+
+    most = broadcast_max_rows(t.spark)
+    if t.row_count(name) <= most:
+        return compared(t.dealt(name, t[name], key))
+    keys = t.dealt(name, t[name].select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    repeated = materialize(keys.filter((F.col("__rows") > 1) & F.col(key).isNotNull()).select(key))
+    if repeated.count() > most:
+        # Stored, since the rows are read more than once.
+        return materialize(compared(t.dealt(name, t[name], key)))
+    repeated = F.broadcast(repeated)
+    single = t[name].filter(F.col(key).isNotNull()).join(repeated, key, "left_anti")
+    several = t[name].join(repeated, key, "left_semi").unionByName(t[name].filter(F.col(key).isNull()))
+    one = F.lit(1).cast("long")
+    return single.withColumn("copies", one).withColumn("__holders", one).unionByName(
+        compared(several.repartition(key))
+    )
+
+
 QUARANTINE_REASONS = ("null_key", "conflicting_key", "orphan")
 
 
@@ -270,20 +315,19 @@ def classify_rows(t: Tables, name: str) -> DataFrame:
     """
     columns = [f.name for f in SCHEMAS[name].fields]
     key = PRIMARY_KEYS[name]
-    # Copies and conflicting rows share their key, so whole rows are shuffled once for both.
-    rows = (
-        t.dealt(name, t[name], key)
-        .groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("__holders", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    )
+    rows = _held_rows(t, name)
     orphan = F.lit(False)
     for child, column, parent in FOREIGN_KEYS:
         if child != name:
             continue
-        flag = f"__has_{column}"
-        rows = rows.join(_parent_keys(t, parent, column, flag), column, "left")
-        orphan = orphan | (F.col(column).isNotNull() & F.col(flag).isNull())
+        if t.row_count(parent) <= broadcast_max_rows(t.spark):
+            flag = f"__has_{column}"
+            rows = rows.join(_parent_keys(t, parent, column, flag), column, "left")
+            orphan = orphan | (F.col(column).isNotNull() & F.col(flag).isNull())
+        else:
+            flag = f"__lacks_{column}"
+            rows = rows.join(_missing_keys(t, name, column, parent, flag), column, "left")
+            orphan = orphan | F.col(flag).isNotNull()
     reason = (
         F.when(F.col(key).isNull(), F.lit("null_key"))
         .when(F.col("__holders") > 1, F.lit("conflicting_key"))

@@ -88,23 +88,19 @@ def write_clean_tables(t: Tables, version: str) -> DataFrame:
 
     def classify_and_write(name: str) -> tuple:
         columns = [f.name for f in SCHEMAS[name].fields]
-        # Kept beside the tasks while both parts are written; a lost executor's share is classified again.
-        classified = classify_rows(t, name).persist()
-        kept, broken = F.col("reason").isNull(), F.col("reason").isNotNull()
-        classified.where(kept).select(*columns).write.parquet(
-            table_path(posixpath.join(version, "clean"), name)
-        )
-        classified.where(broken).select(
+        classified = classify_rows(t, name)
+        clean = table_path(posixpath.join(version, "clean"), name)
+        quarantine = posixpath.join(version, "quarantine.parquet", f"table_name={name}")
+        classified.where("reason is null").select(*columns).write.parquet(clean)
+        classified.where("reason is not null").select(
             "reason",
             F.col(PRIMARY_KEYS[name]).alias("key_value"),
             "copies",
             F.to_json(F.struct(*columns)).alias("row_json"),
-        ).write.parquet(posixpath.join(version, "quarantine.parquet", f"table_name={name}"))
-        read, *parts = classified.agg(
-            F.coalesce(F.sum("copies"), F.lit(0)), F.count(F.when(kept, True)), F.count(F.when(broken, True))
-        ).first()
-        classified.unpersist()
-        return name, read, read - sum(parts), *parts
+        ).write.parquet(quarantine)
+        read = t.row_count(name)
+        kept, broken = (t.spark.read.parquet(part).count() for part in (clean, quarantine))
+        return name, read, read - kept - broken, kept, broken
 
     # The eight tables are independent; submitting their jobs from a few
     # threads keeps the cluster busy while small tables finish.
